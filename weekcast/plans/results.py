@@ -202,8 +202,8 @@ def launch_date_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on sale of each spine SKU at both as-of dates."""
-    inp = _inputs(spark, data_dir)
-    return cat.product_age(inp.spine, cat.sku_catalog(inp.relation, inp.info), launch_date(spark, data_dir), P)
+    return cat.product_age(read_table(spark, data_dir, "target_skus"), _catalog(spark, data_dir),
+                           launch_date(spark, data_dir), P)
 
 
 def season_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
