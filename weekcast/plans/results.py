@@ -236,7 +236,9 @@ def spine_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def kalman_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed 15-week sales series of every spine SKU."""
     spine = spine_table(_inputs(spark, data_dir), P, with_traffic=False, with_launch=False)
-    return spine.select("sku_id", F.array(*[F.col(f"sales_smo_{k}") for k in range(P.n_weeks)]).alias("sales_smooth"))
+    series = F.array(*[F.col(f"sales_smo_{k}") for k in range(P.n_weeks)])
+    never_sold = F.col("sales_0").isNull()
+    return spine.select("sku_id", F.when(never_sold, F.lit(None)).otherwise(series).alias("sales_smooth"))
 
 
 def reweight_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
