@@ -42,8 +42,8 @@ def test_matrix_equals_recursion():
 
 def test_golden_series_both_forms(spark):
     df = spark.createDataFrame([(GOLDEN,), ([3, 0, 6],), ([5] * 15,), (None,)], "y array<bigint>")
-    cols = smooth_columns([F.col("y")[k] for k in range(15)])
-    row = spark.createDataFrame([(GOLDEN,)], "y array<bigint>").select(*cols).first()
+    one = spark.createDataFrame([(GOLDEN,)], "y array<bigint>").select(*[F.col("y")[k].alias(f"y{k}") for k in range(15)])
+    row = one.select(*smooth_columns([f"y{k}" for k in range(15)])).first()
     assert list(row) == pytest.approx(GOLDEN_SMOOTH, abs=1e-6)
     folded = [r.s for r in df.select(smooth_array(F.col("y")).alias("s")).collect()]
     assert folded[0] == pytest.approx(GOLDEN_SMOOTH, abs=1e-6)

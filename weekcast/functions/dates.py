@@ -8,16 +8,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _digit(text: Column, pos: int) -> Column:
+    ch = F.substring(text, pos, 1)
+    return (ch >= F.lit("0")) & (ch <= F.lit("9"))
+
+
 def parse_day(col: Column | str, fmt: str = "yyyyMMdd") -> Column:
     """Parse day text; text that is not a valid date fails the job.
 
-    ``try_to_date`` returns NULL for bad text whatever the session's ANSI
-    setting, and ``raise_error`` turns that into a task failure, so a
-    session with ANSI mode off cannot silently drop rows.
+    ``yyyyMMdd`` takes a fast path: the eight characters are rearranged to
+    ``yyyy-MM-dd`` and cast, which avoids a date formatter per row.  The cast
+    rejects impossible days (``20180230``) and the length and digit checks
+    reject text the cast would tolerate.  Other formats use ``try_to_date``.
+    Either way a NULL parse of non-NULL text raises, whatever the session's
+    ANSI setting, so no row is dropped silently.
     """
     c = F.col(col) if isinstance(col, str) else col
     text = c.cast("string")
-    parsed = F.try_to_date(text, fmt)
+    if fmt == "yyyyMMdd":
+        iso = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+        shaped = (F.length(text) == 8) & _digit(text, 1) & _digit(text, 8)
+        parsed = F.when(shaped, iso.try_cast("date"))
+    else:
+        parsed = F.try_to_date(text, fmt)
     return F.when(text.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit("invalid date text: "), text))).otherwise(parsed)
 

@@ -13,7 +13,7 @@ def parse_price(col: Column | str) -> Column:
     number fails the job, independent of the session's ANSI setting.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = F.translate(c.cast("string"), ",", "")
+    text = F.replace(c.cast("string"), F.lit(","), F.lit(""))
     value = text.try_cast("double")
     return F.when(text.isNotNull() & value.isNull(),
                   F.raise_error(F.concat(F.lit("invalid price text: "), c.cast("string")))).otherwise(value)

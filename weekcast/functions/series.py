@@ -26,6 +26,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weekcast.functions import sqltext as sql
+
 
 def _recursion(y: np.ndarray, q: float, r: float, p0: float) -> np.ndarray:
     n = len(y)
@@ -51,21 +53,16 @@ def smoothing_matrix(n: int, q: float = 1.0, r: float = 1.0, p0: float = 1.0) ->
     return np.column_stack([_recursion(eye[:, j], q, r, p0) for j in range(n)])
 
 
-def smooth_columns(values: Sequence[Column], q: float = 1.0, r: float = 1.0, p0: float = 1.0) -> list[Column]:
-    """Smoothed series, newest first, of ``values`` (one column per step) as double columns.
+def smooth_columns(values: Sequence[str], q: float = 1.0, r: float = 1.0, p0: float = 1.0) -> list[Column]:
+    """Smoothed series, newest first, of the columns named ``values`` (one per step), as doubles.
 
-    A NULL step makes every smoothed value NULL.
+    Each output is one linear combination, written as SQL text and parsed
+    once.  A NULL step makes every smoothed value NULL.
     """
     s = smoothing_matrix(len(values), q, r, p0)
-    ys = [v.cast("double") for v in values]
-    out = []
-    for t in range(len(values)):
-        acc = None
-        for j, y in enumerate(ys):
-            term = F.lit(float(s[t, j])) * y
-            acc = term if acc is None else acc + term
-        out.append(acc)
-    return out
+    ys = [f"CAST({sql.name(v)} AS DOUBLE)" for v in values]
+    return [F.expr(" + ".join(f"{sql.double(s[t, j])} * {y}" for j, y in enumerate(ys)))
+            for t in range(len(values))]
 
 
 def smooth_array(values: Column, q: float = 1.0, r: float = 1.0, p0: float = 1.0) -> Column:
@@ -101,50 +98,36 @@ def smooth_array(values: Column, q: float = 1.0, r: float = 1.0, p0: float = 1.0
     return F.when(y.isNull(), F.lit(None).cast("array<double>")).otherwise(smoothed)
 
 
-def weighted_mean(values: Sequence[Column], weights: Sequence[float], divisor: float) -> Column:
-    """``(w0 x0 + w1 x1 + ...) / divisor``, added left to right; zero weights are skipped."""
-    acc = None
-    for v, w in zip(values, weights):
-        if w == 0:
-            continue
-        term = F.lit(float(w)) * v.cast("double")
-        acc = term if acc is None else acc + term
-    if acc is None:
+def weighted_mean(values: Sequence[str], weights: Sequence[float], divisor: float) -> Column:
+    """``(w0 x0 + w1 x1 + ...) / divisor`` over columns named ``values``, added left to right.
+
+    Zero weights are skipped.
+    """
+    terms = [f"{sql.double(w)} * CAST({sql.name(v)} AS DOUBLE)" for v, w in zip(values, weights) if w != 0]
+    if not terms:
         return F.lit(0.0)
-    return acc / F.lit(float(divisor))
+    return F.expr(f"({' + '.join(terms)}) / {sql.double(divisor)}")
 
 
-def plain_mean(values: Sequence[Column]) -> Column:
-    """Arithmetic mean; NULL if any value is NULL."""
-    acc = None
-    for v in values:
-        acc = v.cast("double") if acc is None else acc + v.cast("double")
-    return acc / F.lit(float(len(values)))
+def plain_mean(values: Sequence[str]) -> Column:
+    """Arithmetic mean of the columns named ``values``; NULL if any value is NULL."""
+    total = " + ".join(f"CAST({sql.name(v)} AS DOUBLE)" for v in values)
+    return F.expr(f"({total}) / {sql.double(len(values))}")
 
 
-def exact_median(values: Sequence[Column]) -> Column:
-    """Exact median of a fixed set of columns; NULL if any value is NULL.
+def exact_median(values: Sequence[str]) -> Column:
+    """Exact median of the columns named ``values``; NULL if any value is NULL.
 
     Sorted with ``array_sort``; an even count averages the two middle values.
     """
     n = len(values)
-    arr = F.array_sort(F.array(*[v.cast("double") for v in values]))
-    if n % 2:
-        mid = arr[n // 2]
-    else:
-        mid = (arr[n // 2 - 1] + arr[n // 2]) / F.lit(2.0)
-    any_null = None
-    for v in values:
-        cond = v.isNull()
-        any_null = cond if any_null is None else any_null | cond
-    return F.when(any_null, F.lit(None).cast("double")).otherwise(mid)
-
-
-def running_sums(values: Sequence[Column]) -> list[Column]:
-    """Prefix sums ``x0``, ``x0 + x1``, ... added in order; a NULL term makes the sum NULL."""
-    out = []
-    acc = None
-    for v in values:
-        acc = v if acc is None else acc + v
-        out.append(acc)
-    return out
+    arr = f"array_sort(array({', '.join(f'CAST({sql.name(v)} AS DOUBLE)' for v in values)}))"
+    mid = f"{arr}[{n // 2}]" if n % 2 else f"({arr}[{n // 2 - 1}] + {arr}[{n // 2}]) / 2.0D"
+    any_null = " OR ".join(f"{sql.name(v)} IS NULL" for v in values)
+    return F.expr(f"CASE WHEN {any_null} THEN CAST(NULL AS DOUBLE) ELSE {mid} END")
+
+
+def running_sums(values: Sequence[str]) -> list[Column]:
+    """Prefix sums of the columns named ``values``, added in order; a NULL term makes the sum NULL."""
+    names = [sql.name(v) for v in values]
+    return [F.expr(" + ".join(names[: i + 1])) for i in range(len(names))]

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.config import FrameSpec, Preset
-from weekcast.functions.series import (exact_median, plain_mean, running_sums,
-                                       smooth_columns, weighted_mean)
+from weekcast.functions import sqltext as sql
+from weekcast.functions.series import exact_median, plain_mean, running_sums, smooth_columns
 from weekcast.operators.staging import TRAFFIC_MEASURES
 
 STATIC_COLUMNS = ("goods_id", "brand_id", "goods_season", "cat_level1_id", "category_path",
@@ -29,35 +29,41 @@ WINDOW_NAMES = {"cart_click": "cart_win", "favorites_click": "favorites_win", "s
 
 def with_smoothed(spine: DataFrame, n_weeks: int) -> DataFrame:
     """Add ``sales_smooth`` (array, newest week first) and ``sales_smo_k`` from unweighted ``sales_k``."""
-    smoothed = smooth_columns([F.col(f"sales_{k}") for k in range(n_weeks)])
+    smoothed = smooth_columns([f"sales_{k}" for k in range(n_weeks)])
     return spine.select("*", *[s.alias(f"sales_smo_{k}") for k, s in enumerate(smoothed)])
 
 
-def reweighted_sales(week: int, preset: Preset) -> Column:
-    """``sales_<week>`` as a double times the preset's weight for that week (1 if unlisted)."""
+def reweighted_sales_sql(week: int, preset: Preset) -> str:
+    """SQL text: ``sales_<week>`` as a double times the preset's weight for that week (1 if unlisted)."""
     w = preset.week_weights.get(week, 1.0)
-    c = F.col(f"sales_{week}").cast("double")
-    return c if w == 1.0 else c * F.lit(float(w))
+    c = f"CAST(`sales_{week}` AS DOUBLE)"
+    return c if w == 1.0 else f"{c} * {sql.double(w)}"
+
+
+def reweighted_sales(week: int, preset: Preset) -> Column:
+    return F.expr(reweighted_sales_sql(week, preset))
+
+
+def _recency_sql(spec: FrameSpec, preset: Preset) -> str:
+    terms = [f"{sql.double(w)} * `sales_smo_{spec.week_offset + j}`"
+             for j, w in enumerate(spec.recency_weights) if w != 0]
+    return f"({' + '.join(terms)}) / {sql.double(preset.recency_divisor)}"
 
 
-def _frame_struct(spec: FrameSpec, preset: Preset, with_traffic: bool) -> Column:
-    fields: list[Column] = [F.lit(spec.name).alias("frame"), F.col("sku_id")]
-    fields += [F.col(c) for c in STATIC_COLUMNS]
-    onsale = f"onsale_{spec.name}"
-    fields.append(F.col(onsale).cast("int").alias("onsale"))
-    smooth = []
+def _frame_struct(spec: FrameSpec, preset: Preset, with_traffic: bool) -> str:
+    fields = [("frame", f"'{spec.name}'"), ("sku_id", "`sku_id`")]
+    fields += [(c, sql.name(c)) for c in STATIC_COLUMNS]
+    fields.append(("onsale", f"CAST(`onsale_{spec.name}` AS INT)"))
     for j in range(preset.n_lags):
         week = spec.week_offset + j
-        fields.append(reweighted_sales(week, preset).alias(f"sales_lag_{j}"))
-        fields.append(F.col(f"sales_smo_{week}").alias(f"smooth_lag_{j}"))
-        smooth.append(F.col(f"sales_smo_{week}"))
+        fields.append((f"sales_lag_{j}", reweighted_sales_sql(week, preset)))
+        fields.append((f"smooth_lag_{j}", f"`sales_smo_{week}`"))
         for m in TRAFFIC_MEASURES:
-            lag = F.col(f"{m}_{week}") if with_traffic else F.lit(None).cast("bigint")
-            fields.append(lag.alias(f"{TRAFFIC_LAG_NAMES[m]}_lag_{j}"))
-    label = F.col("sales_0").cast("double") if spec.has_label else F.lit(None).cast("double")
-    fields.append(label.alias("label"))
-    fields.append(weighted_mean(smooth, spec.recency_weights, preset.recency_divisor).alias("recency_score"))
-    return F.struct(*fields)
+            lag = f"`{m}_{week}`" if with_traffic else "CAST(NULL AS BIGINT)"
+            fields.append((f"{TRAFFIC_LAG_NAMES[m]}_lag_{j}", lag))
+    fields.append(("label", "CAST(`sales_0` AS DOUBLE)" if spec.has_label else "CAST(NULL AS DOUBLE)"))
+    fields.append(("recency_score", _recency_sql(spec, preset)))
+    return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields) + ")"
 
 
 def supervised_frames(spine: DataFrame, preset: Preset, with_traffic: bool = True) -> DataFrame:
@@ -67,8 +73,8 @@ def supervised_frames(spine: DataFrame, preset: Preset, with_traffic: bool = Tru
     are reweighted (older weeks only); smoothed lags and traffic are not.  The
     recency score is computed per frame because its weights differ by frame.
     """
-    structs = [_frame_struct(spec, preset, with_traffic) for spec in preset.frames]
-    return spine.select(F.inline(F.array(*structs)))
+    structs = ", ".join(_frame_struct(spec, preset, with_traffic) for spec in preset.frames)
+    return spine.selectExpr(f"inline(array({structs}))")
 
 
 def with_window_features(frames: DataFrame, n_lags: int) -> DataFrame:
@@ -78,11 +84,11 @@ def with_window_features(frames: DataFrame, n_lags: int) -> DataFrame:
     favourite and buyer windows likewise.  ``click_win_i`` is the goods clicks
     of lag i-1 alone, deliberately not cumulative.
     """
-    sales = [F.col(f"sales_lag_{j}") for j in range(n_lags)]
+    sales = [f"sales_lag_{j}" for j in range(n_lags)]
     extra = [plain_mean(sales).alias("mean_sale"), exact_median(sales).alias("median_sale")]
     extra += [c.alias(f"sales_win_{i + 1}") for i, c in enumerate(running_sums(sales))]
     for m, name in WINDOW_NAMES.items():
-        lags = [F.col(f"{m}_lag_{j}") for j in range(n_lags)]
+        lags = [f"{m}_lag_{j}" for j in range(n_lags)]
         extra += [c.alias(f"{name}_{i + 1}") for i, c in enumerate(running_sums(lags))]
     extra += [F.col(f"goods_click_lag_{j}").alias(f"click_win_{j + 1}") for j in range(n_lags)]
     return frames.select("*", *extra)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekcast.functions import sqltext as sql
 from weekcast.functions.prices import parse_price
 from weekcast.functions.ratios import safe_ratio
 from weekcast.operators.staging import TRAFFIC_MEASURES
@@ -35,13 +36,15 @@ def weekly_traffic(staged_daily: DataFrame) -> DataFrame:
             .agg(*[total(m).alias(m) for m in TRAFFIC_MEASURES]))
 
 
-def _week_sum(measure: str, week: int) -> Column:
-    return F.coalesce(F.sum(F.when(F.col("own_week") == week, F.col(measure))), F.lit(0).cast("bigint"))
+def _week_sum(measure: str, week: int, alias: str) -> Column:
+    """Sum of ``measure`` over the rows of one week; 0 when there are none or all are NULL."""
+    return F.expr(f"coalesce(sum(CASE WHEN own_week = {int(week)} THEN {sql.name(measure)} END), 0L) "
+                  f"AS {sql.name(alias)}")
 
 
 def sales_pivot_columns(weeks: Sequence[int]) -> list[Column]:
     """``sales_k`` aggregates: units of week k, 0 for a week without rows."""
-    return [_week_sum("goods_num", k).alias(f"sales_{k}") for k in weeks]
+    return [_week_sum("goods_num", k, f"sales_{k}") for k in weeks]
 
 
 def weekly_sales_pivot(staged_sales: DataFrame, weeks: Sequence[int]) -> DataFrame:
@@ -73,7 +76,7 @@ def price_profile(sales: DataFrame) -> DataFrame:
 def traffic_pivot(staged_daily: DataFrame, weeks: Sequence[int],
                   measures: Sequence[str] = TRAFFIC_MEASURES) -> DataFrame:
     """One row per goods with traffic, ``<measure>_k`` for each week, zero-filled."""
-    aggs = [_week_sum(m, k).alias(f"{m}_{k}") for m in measures for k in weeks]
+    aggs = [_week_sum(m, k, f"{m}_{k}") for m in measures for k in weeks]
     return staged_daily.groupBy("goods_id").agg(*aggs)
 
 

@@ -25,29 +25,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcast.functions.ratios import safe_ratio
+from weekcast.functions import sqltext as sql
 
 # Peer keys: feature prefix -> grouping column.
 PEER_KEYS = {"goods": "goods_id", "cat1": "cat_level1_id", "path": "category_path", "brand": "brand_id"}
 
 
-def _null_safe_total(value: Column, key: str) -> Column:
+def _total(expr: str, key: str) -> str:
     """NULL for a NULL key, else the sum with NULLs adding nothing and all-NULL giving 0."""
-    return F.when(F.col(key).isNotNull(), F.coalesce(value, F.lit(0)))
+    return f"CASE WHEN {sql.name(key)} IS NOT NULL THEN coalesce({expr}, 0) END"
 
 
 def add_goods_totals(frames: DataFrame, n_windows: int, with_clicks: bool = True) -> DataFrame:
     """``goods_sales_total_i`` (and ``goods_click_total_i``) per frame over spine SKUs of the same goods."""
-    spread = F.when(F.col("goods_id").isNull(), F.col("sku_id"))
-    w = Window.partitionBy("frame", "goods_id", spread)
+    over = "OVER (PARTITION BY `frame`, `goods_id`, CASE WHEN `goods_id` IS NULL THEN `sku_id` END)"
     cols = []
     for i in range(1, n_windows + 1):
-        cols.append(_null_safe_total(F.sum(f"sales_win_{i}").over(w), "goods_id")
-                    .cast("double").alias(f"goods_sales_total_{i}"))
+        cols.append(f"CAST({_total(f'sum(`sales_win_{i}`) {over}', 'goods_id')} AS DOUBLE) AS `goods_sales_total_{i}`")
         if with_clicks:
-            cols.append(_null_safe_total(F.sum(f"click_win_{i}").over(w), "goods_id")
-                        .cast("bigint").alias(f"goods_click_total_{i}"))
-    return frames.select("*", *cols)
+            cols.append(f"CAST({_total(f'sum(`click_win_{i}`) {over}', 'goods_id')} AS BIGINT) AS `goods_click_total_{i}`")
+    return frames.selectExpr("*", *cols)
 
 
 def add_key_totals(frames: DataFrame, prefix: str, n_windows: int, with_mean: bool = False) -> DataFrame:
@@ -55,33 +52,34 @@ def add_key_totals(frames: DataFrame, prefix: str, n_windows: int, with_mean: bo
     key = PEER_KEYS[prefix]
     aggs = []
     for i in range(1, n_windows + 1):
-        aggs.append(F.coalesce(F.sum(f"sales_win_{i}"), F.lit(0.0)).alias(f"{prefix}_sales_total_{i}"))
+        aggs.append(F.expr(f"coalesce(sum(`sales_win_{i}`), 0.0D) AS `{prefix}_sales_total_{i}`"))
         if with_mean:
-            aggs.append(F.avg(f"sales_win_{i}").alias(f"{prefix}_sales_mean_{i}"))
+            aggs.append(F.expr(f"avg(`sales_win_{i}`) AS `{prefix}_sales_mean_{i}`"))
     stats = frames.where(F.col(key).isNotNull()).groupBy("frame", key).agg(*aggs)
     return frames.join(stats, ["frame", key], "left")
 
 
 def add_shares(frames: DataFrame, prefixes: Sequence[str], n_windows: int) -> DataFrame:
     """``<prefix>_share_i = sales_win_i / <prefix>_sales_total_i``; NULL for a NULL or zero total."""
-    cols = [safe_ratio(f"sales_win_{i}", f"{p}_sales_total_{i}").alias(f"{p}_share_{i}")
+    cols = [f"try_divide(CAST(`sales_win_{i}` AS DOUBLE), CAST(`{p}_sales_total_{i}` AS DOUBLE)) AS `{p}_share_{i}`"
             for p in prefixes for i in range(1, n_windows + 1)]
-    return frames.select("*", *cols)
+    return frames.selectExpr("*", *cols)
 
 
 def add_click_ratios(frames: DataFrame, n_windows: int) -> DataFrame:
     """``click_share_i`` (clicks over the goods' click total) and ``sales_per_click_i``."""
     cols = []
     for i in range(1, n_windows + 1):
-        cols.append(safe_ratio(f"click_win_{i}", f"goods_click_total_{i}").alias(f"click_share_{i}"))
-        cols.append(safe_ratio(f"sales_win_{i}", f"click_win_{i}").alias(f"sales_per_click_{i}"))
-    return frames.select("*", *cols)
+        cols.append(f"try_divide(CAST(`click_win_{i}` AS DOUBLE), CAST(`goods_click_total_{i}` AS DOUBLE)) "
+                    f"AS `click_share_{i}`")
+        cols.append(f"try_divide(CAST(`sales_win_{i}` AS DOUBLE), CAST(`click_win_{i}` AS DOUBLE)) "
+                    f"AS `sales_per_click_{i}`")
+    return frames.selectExpr("*", *cols)
 
 
 def add_path_deviation(frames: DataFrame, n_windows: int) -> DataFrame:
-    cols = [(F.col(f"sales_win_{i}") - F.col(f"path_sales_mean_{i}")).alias(f"path_deviation_{i}")
-            for i in range(1, n_windows + 1)]
-    return frames.select("*", *cols)
+    cols = [f"`sales_win_{i}` - `path_sales_mean_{i}` AS `path_deviation_{i}`" for i in range(1, n_windows + 1)]
+    return frames.selectExpr("*", *cols)
 
 
 def by_window(frames: DataFrame, fields: Sequence[str], n_windows: int,
@@ -90,9 +88,10 @@ def by_window(frames: DataFrame, fields: Sequence[str], n_windows: int,
 
     A generator, not a shuffle.
     """
-    structs = [F.struct(F.lit(i).alias("win"), *[F.col(f"{f}_{i}").alias(f) for f in fields])
-               for i in range(1, n_windows + 1)]
-    return frames.select(*keys, F.inline(F.array(*structs)))
+    structs = ", ".join(
+        "named_struct('win', " + str(i) + ", " + ", ".join(f"'{f}', `{f}_{i}`" for f in fields) + ")"
+        for i in range(1, n_windows + 1))
+    return frames.selectExpr(*[sql.name(k) for k in keys], f"inline(array({structs}))")
 
 
 def path_ranks(long: DataFrame, value: str = "sales_win", group: str = "category_path",
