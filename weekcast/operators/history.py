@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.functions.series import smooth_array
+from weekcast.session import materialize
 
 
 def smooth_history(sku_weeks: DataFrame) -> DataFrame:
     """Smoothed weekly units of every SKU over weeks ``0..W``, newest first.
 
     ``sku_weeks`` is one row per ``(sku_id, own_week)`` with ``units``.  ``W``
-    is the largest week of any row, taken by a scalar subquery, so the plan
-    stays lazy.  Each SKU's weeks are gathered into one dense array (bounded by
-    the length of the history, not by the SKU's number of sale rows, which
-    were already summed per week) and smoothed by the exact recursion.
+    is the largest week of any row, taken by a scalar subquery over the
+    per-SKU table, which is materialized once so the sales are not read
+    twice.  Each SKU's weeks are gathered into one dense array (bounded by the
+    length of the history, not by the SKU's number of sale rows, which were
+    already summed per week) and smoothed by the exact recursion.
     """
-    last = sku_weeks.select(F.max("own_week")).scalar()
-    per_sku = (sku_weeks.groupBy("sku_id")
-               .agg(F.map_from_entries(F.collect_list(
-                   F.when(F.col("own_week") >= 0, F.struct("own_week", "units")))).alias("by_week")))
+    per_sku = materialize(
+        sku_weeks.groupBy("sku_id")
+        .agg(F.map_from_entries(F.collect_list(
+            F.when(F.col("own_week") >= 0, F.struct("own_week", "units")))).alias("by_week"),
+             F.max("own_week").alias("last_week")))
+    last = per_sku.select(F.max("last_week")).scalar()
     weeks = per_sku.select("sku_id", "by_week",
                            F.sequence(F.lit(0), F.greatest(last, F.lit(0))).alias("weeks"))
     dense = F.transform("weeks", lambda w: F.coalesce(F.element_at("by_week", w), F.lit(0).cast("bigint")))

@@ -15,6 +15,7 @@ from weekcast.operators import panel
 from weekcast.operators import peers
 from weekcast.operators.spine import enrich_spine
 from weekcast.operators.staging import stage_daily, stage_sales
+from weekcast.session import materialize
 from weekcast.sources.tables import read_table
 
 
@@ -60,7 +61,7 @@ def frame_table(inp: Inputs, preset: Preset, with_traffic: bool = True, with_lau
     """Both frames per spine SKU with lag columns, recency, mean, median and window columns."""
     spine = spine_table(inp, preset, with_traffic, with_launch)
     frames = fr.supervised_frames(spine, preset, with_traffic)
-    return fr.with_window_features(frames, preset.n_lags)
+    return materialize(fr.with_window_features(frames, preset.n_lags))
 
 
 def peer_table(frames: DataFrame, preset: Preset, groups: Sequence[str] = ("goods", "cat1", "path", "brand"),

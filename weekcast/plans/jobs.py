@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +87,8 @@ def fit_and_forecast(spark: SparkSession, inp: Inputs, out_dir: str, preset: Pre
     features_path = f"{out_dir}/features"
     matrix_cols = mdl.model_matrix(feature_table(inp, preset), preset.n_lags)
     matrix_cols.write.mode("overwrite").parquet(features_path)
-    matrix = spark.read.parquet(features_path)
+    # Spine-sized and read by both the fit and the scoring, so kept in memory (spilling to disk).
+    matrix = spark.read.parquet(features_path).persist(StorageLevel.MEMORY_AND_DISK)
     model = mdl.fit_regressor(matrix, preset, n_trees)
     model.write().overwrite().save(f"{out_dir}/model")
     names = mdl.model_features(preset.n_lags)

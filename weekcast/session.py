@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,3 +26,20 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` below :func:`shared_dir`."""
     return f"{shared_dir(spark)}/weekcast/{name}/run-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it back, when several branches of a plan consume it.
+
+    Peer features join a frame table with aggregates of itself; without a
+    materialized copy, Spark would re-run the whole upstream (including the
+    full scans of the fact tables) once per branch, because column pruning
+    makes the branches differ and exchange reuse cannot apply.  The copy is a
+    reliable checkpoint in the session's shared checkpoint folder, which also
+    cuts the lineage a lost executor would replay.  Without a checkpoint
+    folder the plan stays lazy (correct, only slower).
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
