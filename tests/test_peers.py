@@ -74,3 +74,19 @@ def test_approximate_rank_is_close_to_exact(spark, scale):
     assert both.where(F.col("target").isNull() != F.col("rank_fraction").isNull()).count() == 0
     worst = both.agg(F.max(F.abs(F.col("target") - F.col("rank_fraction")))).first()[0]
     assert worst <= 0.01
+
+
+def test_block_ranks_are_exact_whatever_the_blocks(spark):
+    # Made-up group with many ties and a NULL, ranked with several block counts.
+    vals = [float(x % 7) for x in range(60)] + [2.5, 2.5, None]
+    rows = [("score", f"s{i}", "p", 1, v) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "frame string, sku_id string, category_path string, win int, sales_win double")
+    present = sorted(v for v in vals if v is not None)
+    def expected(v):
+        below = sum(1 for x in present if x < v)
+        same = sum(1 for x in present if x == v)
+        return below + (same + 1) / 2
+    for blocks in (1, 2, 5, 64):
+        got = {r.sku_id: r.path_rank for r in peers.path_ranks(df, blocks=blocks).collect()}
+        for i, v in enumerate(vals):
+            assert got[f"s{i}"] == (None if v is None else expected(v)), (blocks, i)

@@ -14,8 +14,9 @@ are used, chosen by how large a group can get:
   runs as a sort-merge join with skewed partitions split.
 
 Ranks within a path use a value histogram ``(frame, win, path, value, n)``
-instead of sorting SKUs; equal values collapse, and ties get the mean of the
-positions they occupy.
+instead of sorting SKUs; equal values collapse, ties get the mean of the
+positions they occupy, and a large group's values are ranked in contiguous
+value blocks on many tasks (see :func:`path_ranks`).
 """
 
 from __future__ import annotations
@@ -95,22 +96,44 @@ def by_window(frames: DataFrame, fields: Sequence[str], n_windows: int,
 
 
 def path_ranks(long: DataFrame, value: str = "sales_win", group: str = "category_path",
-               part: Sequence[str] = ("frame", "win")) -> DataFrame:
+               part: Sequence[str] = ("frame", "win"), blocks: int = 64, accuracy: int = 1000) -> DataFrame:
     """Average rank of ``value`` among the non-NULL values of its group; NULL for a NULL value.
 
-    ``long`` has one row per member.  Members are collapsed into a histogram
-    of distinct values per group, ranked by a running count, and the rank is
-    joined back by value: equal values share the mean of their positions.
-    Values are compared exactly as computed.
+    Exact, and safe for a group holding a large share of all members:
+
+    1. members collapse into a histogram ``(group, value, n)`` of distinct
+       values (partially aggregated);
+    2. a mergeable quantile sketch of each group's distinct values gives up
+       to ``blocks - 1`` cut points, which split the value range into
+       contiguous blocks of similar size;
+    3. a running count orders the values inside each block (one window per
+       group and block, so a huge group is spread over many tasks), and a
+       prefix sum over the few block totals gives each block's offset.
+
+    The rank is ``offset + values below within the block + (n + 1) / 2``, so
+    equal values share the mean of their positions.  The cut points only
+    balance the work: any cut points give the same exact ranks, because
+    equal values always fall in the same block.  Values are compared exactly
+    as computed.
     """
     keys = [*part, group]
-    hist = (long.where(F.col(value).isNotNull())
-            .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n")))
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    ranked = hist.select(*keys, value,
-                         (F.sum("n").over(running) - F.col("n") + (F.col("n") + 1) / F.lit(2.0)).alias("path_rank"),
-                         F.sum("n").over(whole).alias("group_size"))
+    v = F.col(value)
+    hist = long.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    if blocks > 1:
+        fractions = [k / blocks for k in range(1, blocks)]
+        cuts = hist.groupBy(*keys).agg(F.percentile_approx(value, fractions, accuracy).alias("cuts"))
+        block = F.coalesce(F.size(F.filter("cuts", lambda c: c < v)), F.lit(0))
+        blocked = hist.join(cuts, keys, "inner").select(*keys, value, "n", block.alias("block"))
+    else:
+        blocked = hist.select(*keys, value, "n", F.lit(0).alias("block"))
+    totals = blocked.groupBy(*keys, "block").agg(F.sum("n").alias("block_n"))
+    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "block", F.coalesce(F.sum("block_n").over(earlier), F.lit(0)).alias("offset"))
+    within = Window.partitionBy(*keys, "block").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (blocked.join(offsets, [*keys, "block"], "inner")
+              .select(*keys, value,
+                      (F.col("offset") + F.sum("n").over(within) - F.col("n") + (F.col("n") + 1) / F.lit(2.0))
+                      .alias("path_rank")))
     return long.join(ranked, [*keys, value], "left")
 
 
