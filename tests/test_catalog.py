@@ -77,3 +77,16 @@ def test_catalog_drops_uncatalogued_and_keeps_repeats(spark):
     info = table(spark, "goodsinfo", [("g1", 1, None, None, None, None, 7, 1), ("g1", 2, None, None, None, None, 7, 1)])
     rows = cat.sku_catalog(relation, info).collect()
     assert sorted((r.sku_id, r.cat_level1_id) for r in rows) == [("s1", 1), ("s1", 2)]
+
+
+def test_enriched_spine_and_feature_table_cover_the_spine(spark):
+    d = tables("odd")
+    spine = R.enrich_spine(spark, d)
+    n = spine.count()
+    assert n == spine.select("sku_id").distinct().count() == R.season_adjust(spark, d).count()
+    feats = R.feature_table_result(spark, d)
+    assert feats.count() == 2 * n
+    assert feats.select("frame", "sku_id").distinct().count() == 2 * n
+    never = spine.where("sales_0 IS NULL").select("sku_id")
+    assert spine.where("sales_0 IS NULL AND sales_14 IS NOT NULL").count() == 0
+    assert never.count() == spine.where("sales_smo_0 IS NULL").count()

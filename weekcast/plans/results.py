@@ -251,6 +251,16 @@ def _frames(spark: SparkSession, data_dir: str, traffic: bool, launch: bool) ->
     return frame_table(_inputs(spark, data_dir), P, with_traffic=traffic, with_launch=launch)
 
 
+def enrich_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per spine SKU: weekly sales and traffic of weeks 0..14, catalogue, prices, launch, smoothed sales."""
+    return spine_table(_inputs(spark, data_dir), P, with_traffic=True, with_launch=True)
+
+
+def feature_table_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frame feature and every peer feature per frame and spine SKU, in wide form."""
+    return peer_table(_frames(spark, data_dir, True, True), P)
+
+
 def supervised_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and scoring frames: lagged series, static attributes and the label."""
     return _frames(spark, data_dir, True, True).select(*frame_columns(N))
