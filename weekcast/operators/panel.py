@@ -80,6 +80,20 @@ def traffic_pivot(staged_daily: DataFrame, weeks: Sequence[int],
     return staged_daily.groupBy("goods_id").agg(*aggs)
 
 
+def goods_traffic_summary(staged_daily: DataFrame, weeks: Sequence[int], with_measures: bool = True,
+                          order: str = "row_position") -> DataFrame:
+    """Weekly traffic pivot and launch date per goods, in one pass over the traffic rows.
+
+    ``open_date`` is the first stored row's day minus its days on sale
+    (``min_by`` over the stored order, computed partially before the shuffle).
+    """
+    aggs = [_week_sum(m, k, f"{m}_{k}") for m in TRAFFIC_MEASURES for k in weeks] if with_measures else []
+    first = F.min_by(F.struct("data_date", "onsale_days"), F.col(order)).alias("_first")
+    summary = staged_daily.groupBy("goods_id").agg(*aggs, first)
+    open_date = F.date_sub(F.col("_first.data_date"), F.col("_first.onsale_days").cast("int"))
+    return summary.select("*", open_date.alias("open_date")).drop("_first")
+
+
 def sku_sales_span(staged_sales: DataFrame) -> DataFrame:
     """First and last sale day, distinct active weeks, total units and row count per SKU."""
     return (staged_sales.groupBy("sku_id")

@@ -10,25 +10,26 @@ from weekcast.functions.text import category_path
 
 
 def enrich_spine(spine: DataFrame, sales_summary: DataFrame, catalog: DataFrame,
-                 goods_traffic: DataFrame | None, launch: DataFrame | None, preset: Preset) -> DataFrame:
-    """Left-join every input onto the spine: sales and catalogue on ``sku_id``, traffic and launch on ``goods_id``.
+                 goods_summary: DataFrame | None, preset: Preset) -> DataFrame:
+    """Left-join every input onto the spine: sales and catalogue on ``sku_id``, goods traffic on ``goods_id``.
 
     The weekly pivots are zero-filled before the join, so a SKU that sold at
     any time has zeros in quiet weeks while a SKU that never sold has NULLs.
     ``goods_id`` comes from the catalogue: a SKU whose goods has no catalogue
     row gets no goods, hence no traffic, launch date or goods peers.  The
     category path is built after the join, so such a SKU has the all-``nan``
-    path.  Joins on the same key are adjacent, so the sku-keyed inputs share
-    one partitioning and the goods-keyed ones another.
+    path.  ``goods_summary`` (weekly traffic and/or ``open_date`` per goods)
+    is one aggregate of the traffic rows; when it has ``open_date`` the
+    product age at each frame's as-of date is added.
     """
     out = (spine.select("sku_id")
            .join(sales_summary, "sku_id", "left")
            .join(catalog, "sku_id", "left")
            .withColumn("category_path", category_path()))
-    if goods_traffic is not None:
-        out = out.join(goods_traffic, "goods_id", "left")
-    if launch is not None:
-        out = out.join(launch, "goods_id", "left")
-        for spec in preset.frames:
-            out = out.withColumn(f"onsale_{spec.name}", F.datediff(F.lit(spec.as_of), "open_date"))
-    return out
+    if goods_summary is not None:
+        out = out.join(goods_summary, "goods_id", "left")
+    if goods_summary is not None and "open_date" in goods_summary.columns:
+        ages = [F.datediff(F.lit(spec.as_of), "open_date").alias(f"onsale_{spec.name}") for spec in preset.frames]
+    else:
+        ages = [F.lit(None).cast("int").alias(f"onsale_{spec.name}") for spec in preset.frames]
+    return out.select("*", *ages)

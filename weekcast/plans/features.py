@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekcast.config import Preset
 from weekcast.operators import catalog as cat
@@ -44,16 +43,22 @@ def inputs_from_tables(spark: SparkSession, data_dir: str, preset: Preset) -> In
 
 
 def spine_table(inp: Inputs, preset: Preset, with_traffic: bool = True, with_launch: bool = True) -> DataFrame:
-    """The enriched spine with smoothed weekly sales: one row per spine SKU."""
+    """The enriched spine with smoothed weekly sales: one row per spine SKU.
+
+    One aggregate per fact table: sales give the weekly pivot and mean prices,
+    traffic gives the weekly traffic pivot and the launch date.
+    """
     weeks = range(preset.n_weeks)
     summary = panel.sku_sales_summary(inp.sales, weeks)
     catalog = cat.sku_catalog(inp.relation, inp.info)
-    traffic = panel.traffic_pivot(inp.daily, weeks) if with_traffic else None
-    launch = cat.launch_dates(inp.daily) if with_launch else None
-    enriched = enrich_spine(inp.spine, summary, catalog, traffic, launch, preset)
-    if not with_launch:
-        for spec in preset.frames:
-            enriched = enriched.withColumn(f"onsale_{spec.name}", F.lit(None).cast("int"))
+    goods = None
+    if with_traffic and with_launch:
+        goods = panel.goods_traffic_summary(inp.daily, weeks)
+    elif with_traffic:
+        goods = panel.traffic_pivot(inp.daily, weeks)
+    elif with_launch:
+        goods = panel.goods_traffic_summary(inp.daily, weeks, with_measures=False)
+    enriched = enrich_spine(inp.spine, summary, catalog, goods, preset)
     return fr.with_smoothed(enriched, preset.n_weeks)
 
 
