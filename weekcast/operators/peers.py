@@ -9,9 +9,9 @@ are used, chosen by how large a group can get:
 * top category, brand, category path (few, very unequal groups): aggregate
   per ``(frame, key)`` then join the totals back.  The aggregate is computed
   partially before its shuffle, so a key holding a large share of all SKUs
-  never lands on one task; the join-back side has one row per key, which
-  adaptive execution broadcasts when its measured size allows and otherwise
-  runs as a sort-merge join with skewed partitions split.
+  never lands on one task; the join-back side has one row per key and is
+  broadcast only after its size is measured (:func:`join_back`), else joined
+  by a shuffle join whose skewed partitions adaptive execution can split.
 
 Ranks within a path use a value histogram ``(frame, win, path, value, n)``
 instead of sorting SKUs; equal values collapse, ties get the mean of the
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions import sqltext as sql
+from weekcast.operators.joins import join_back
 
 # Peer keys: feature prefix -> grouping column.
 PEER_KEYS = {"goods": "goods_id", "cat1": "cat_level1_id", "path": "category_path", "brand": "brand_id"}
@@ -48,8 +49,20 @@ def add_goods_totals(frames: DataFrame, n_windows: int, with_clicks: bool = True
     return frames.selectExpr("*", *cols)
 
 
-def add_key_totals(frames: DataFrame, prefix: str, n_windows: int, with_mean: bool = False) -> DataFrame:
-    """``<prefix>_sales_total_i`` (and ``<prefix>_sales_mean_i``) per frame, by aggregate and join-back."""
+def key_counts(frames: DataFrame, prefixes: Sequence[str]) -> dict[str, int]:
+    """Number of ``(frame, key)`` groups with a non-NULL key, for each peer key, in one job."""
+    aggs = [F.count_distinct(F.col("frame"), F.col(PEER_KEYS[p])).alias(p) for p in prefixes]
+    row = frames.agg(*aggs).first()
+    return {p: int(row[p]) for p in prefixes}
+
+
+def add_key_totals(frames: DataFrame, prefix: str, n_windows: int, with_mean: bool = False,
+                   groups: int | None = None) -> DataFrame:
+    """``<prefix>_sales_total_i`` (and ``<prefix>_sales_mean_i``) per frame, by aggregate and join-back.
+
+    ``groups`` is the number of ``(frame, key)`` groups when already known
+    (:func:`key_counts`); it sizes the join-back without another job.
+    """
     key = PEER_KEYS[prefix]
     aggs = []
     for i in range(1, n_windows + 1):
@@ -57,7 +70,7 @@ def add_key_totals(frames: DataFrame, prefix: str, n_windows: int, with_mean: bo
         if with_mean:
             aggs.append(F.expr(f"avg(`sales_win_{i}`) AS `{prefix}_sales_mean_{i}`"))
     stats = frames.where(F.col(key).isNotNull()).groupBy("frame", key).agg(*aggs)
-    return frames.join(stats, ["frame", key], "left")
+    return join_back(frames, stats, ["frame", key], "left", rows=groups)
 
 
 def add_shares(frames: DataFrame, prefixes: Sequence[str], n_windows: int) -> DataFrame:
@@ -122,15 +135,19 @@ def path_ranks(long: DataFrame, value: str = "sales_win", group: str = "category
     if blocks > 1:
         fractions = [k / blocks for k in range(1, blocks)]
         cuts = hist.groupBy(*keys).agg(F.percentile_approx(value, fractions, accuracy).alias("cuts"))
+        n_groups = cuts.count()
         block = F.coalesce(F.size(F.filter("cuts", lambda c: c < v)), F.lit(0))
-        blocked = hist.join(cuts, keys, "inner").select(*keys, value, "n", block.alias("block"))
+        blocked = (join_back(hist, cuts, keys, "inner", rows=n_groups)
+                   .select(*keys, value, "n", block.alias("block")))
     else:
         blocked = hist.select(*keys, value, "n", F.lit(0).alias("block"))
+        n_groups = None
     totals = blocked.groupBy(*keys, "block").agg(F.sum("n").alias("block_n"))
     earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "block", F.coalesce(F.sum("block_n").over(earlier), F.lit(0)).alias("offset"))
     within = Window.partitionBy(*keys, "block").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (blocked.join(offsets, [*keys, "block"], "inner")
+    bound = None if n_groups is None else n_groups * blocks
+    ranked = (join_back(blocked, offsets, [*keys, "block"], "inner", rows=bound)
               .select(*keys, value,
                       (F.col("offset") + F.sum("n").over(within) - F.col("n") + (F.col("n") + 1) / F.lit(2.0))
                       .alias("path_rank")))
@@ -155,7 +172,7 @@ def approx_path_rank_fraction(long: DataFrame, value: str = "sales_win", group:
     sketch = (long.where(F.col(value).isNotNull()).groupBy(*keys)
               .agg(F.percentile_approx(value, fractions, accuracy).alias("q"),
                    F.count(F.lit(1)).alias("n")))
-    joined = long.join(sketch, keys, "left")
+    joined = join_back(long, sketch, keys, "left")
     v = F.col(value)
     below = F.size(F.filter("q", lambda x: x < v))
     upto = F.size(F.filter("q", lambda x: x <= v))

@@ -76,9 +76,10 @@ def peer_table(frames: DataFrame, preset: Preset, groups: Sequence[str] = ("good
     out = frames
     if "goods" in groups:
         out = peers.add_goods_totals(out, n, with_clicks)
-    for prefix in ("cat1", "path", "brand"):
-        if prefix in groups:
-            out = peers.add_key_totals(out, prefix, n, with_mean=(prefix == "path"))
+    coarse = [p for p in ("cat1", "path", "brand") if p in groups]
+    sizes = peers.key_counts(frames, coarse) if coarse else {}
+    for prefix in coarse:
+        out = peers.add_key_totals(out, prefix, n, with_mean=(prefix == "path"), groups=sizes[prefix])
     out = peers.add_shares(out, list(groups), n)
     if "path" in groups:
         out = peers.add_path_deviation(out, n)
