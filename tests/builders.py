@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekcast.config import REFERENCE
+from weekcast.config import STANDARD
 from weekcast.sources.tables import TABLE_SCHEMAS
 
 
@@ -24,7 +24,7 @@ def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
 
 def day_text(week: int, offset: int = 0) -> str:
     """The day ``offset`` days before the last day of week ``week`` (week 0 ends at the anchor)."""
-    return (REFERENCE.anchor - dt.timedelta(days=7 * week + offset)).strftime("%Y%m%d")
+    return (STANDARD.anchor - dt.timedelta(days=7 * week + offset)).strftime("%Y%m%d")
 
 
 def sales_rows(sku: str, goods: str, units_by_week: dict[int, int], price: str = "10.00") -> list[tuple]:

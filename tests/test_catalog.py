@@ -10,7 +10,7 @@ import pytest
 from tests.builders import table
 from tests.compare import assert_same_rows, duck
 from tests.conftest import tables
-from weekcast.config import REFERENCE
+from weekcast.config import STANDARD
 from weekcast.operators import catalog as cat
 from weekcast.operators.forecast import season_adjust, spread_horizon
 from weekcast.plans import results as R
@@ -65,7 +65,7 @@ def test_season_and_horizon_hand_checked(spark):
     catalog = spark.createDataFrame([("s4", 4), ("s1", 2), ("s0", 6)], "sku_id string, goods_season int")
     preds = spark.createDataFrame([(s, 10.0) for s in ("s4", "s1", "s0", "sx")], "sku_id string, prediction double")
     out = {r.sku_id: [r[f"week{i}"] for i in range(1, 6)]
-           for r in spread_horizon(preds, season_adjust(spine, catalog, REFERENCE), REFERENCE).collect()}
+           for r in spread_horizon(preds, season_adjust(spine, catalog, STANDARD), STANDARD).collect()}
     assert out["s4"] == pytest.approx([5, 6.5, 8.5, 11.15625, 3.71875])
     assert out["s1"] == pytest.approx([9, 11.7, 15.3, 20.08125, 6.69375])
     assert out["s0"] == pytest.approx([10, 13, 17, 22.3125, 7.4375])

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from weekcast.config import REFERENCE
+from weekcast.config import STANDARD
 from weekcast.functions.dates import parse_day, week_of
 from weekcast.functions.prices import parse_price
 from weekcast.functions.ratios import safe_ratio
@@ -17,7 +17,7 @@ from weekcast.functions.text import category_path
 def test_week_bucket_floors_around_the_anchor(spark):
     days = ["20180317", "20180316", "20180310", "20180309", "20171202", "20171201"]
     df = spark.createDataFrame([(d,) for d in days], "d string")
-    got = [r.w for r in df.select(week_of(parse_day("d"), REFERENCE.anchor).alias("w")).collect()]
+    got = [r.w for r in df.select(week_of(parse_day("d"), STANDARD.anchor).alias("w")).collect()]
     assert got == [-1, 0, 0, 1, 14, 15]
 
 
@@ -72,5 +72,5 @@ def test_safe_ratio_is_null_for_zero_or_null(spark):
 
 def test_week_bucket_of_dates_after_anchor_are_negative(spark):
     df = spark.createDataFrame([(dt.date(2018, 3, 19),), (dt.date(2018, 3, 24),)], "d date")
-    got = [r.w for r in df.select(week_of("d", REFERENCE.anchor).alias("w")).collect()]
+    got = [r.w for r in df.select(week_of("d", STANDARD.anchor).alias("w")).collect()]
     assert got == [-1, -2]

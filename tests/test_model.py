@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
-from weekcast.config import REFERENCE
+from weekcast.config import STANDARD
 from weekcast.operators import model as mdl
 from weekcast.plans import jobs
 from weekcast.plans.features import feature_table, inputs_from_tables
@@ -20,7 +20,7 @@ from weekcast.sources.tables import read_table
 def small_run(spark):
     import tempfile
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    return jobs.forecast_job(spark, tables("sf0.01"), out, REFERENCE, n_trees=8), out
+    return jobs.forecast_job(spark, tables("sf0.01"), out, STANDARD, n_trees=8), out
 
 
 def test_forecast_covers_spine_with_finite_values(spark, small_run):
@@ -53,10 +53,10 @@ def test_importances_sum_to_one(small_run):
 
 
 def test_rerun_gives_same_predictions_and_replaces_files(spark, scratch_dir):
-    inp = inputs_from_tables(spark, tables("sf0.001"), REFERENCE)
-    first = jobs.fit_and_forecast(spark, inp, scratch_dir, REFERENCE, n_trees=5)
+    inp = inputs_from_tables(spark, tables("sf0.001"), STANDARD)
+    first = jobs.fit_and_forecast(spark, inp, scratch_dir, STANDARD, n_trees=5)
     a = {r.sku_id: r.prediction for r in first.predictions.collect()}
-    again = jobs.fit_and_forecast(spark, inp, scratch_dir, REFERENCE, n_trees=5)
+    again = jobs.fit_and_forecast(spark, inp, scratch_dir, STANDARD, n_trees=5)
     b = {r.sku_id: r.prediction for r in again.predictions.collect()}
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
     lines = spark.read.text(os.path.join(scratch_dir, "forecast")).count()
@@ -71,11 +71,11 @@ def test_unlabelled_rows_are_scored_not_fitted(spark, small_run):
 
 
 def test_held_out_skill_beats_mean(spark):
-    matrix = mdl.model_matrix(feature_table(inputs_from_tables(spark, tables("sf0.1"), REFERENCE), REFERENCE)).cache()
+    matrix = mdl.model_matrix(feature_table(inputs_from_tables(spark, tables("sf0.1"), STANDARD), STANDARD)).cache()
     labelled = mdl.training_rows(matrix)
     bucket = F.abs(F.xxhash64("sku_id")) % 5
     fit_rows, held = labelled.where(bucket != 0), labelled.where(bucket == 0)
-    model = mdl.fit_regressor(fit_rows, REFERENCE, n_trees=30)
+    model = mdl.fit_regressor(fit_rows, STANDARD, n_trees=30)
     mean_label = fit_rows.agg(F.avg("label")).first()[0]
     scored = model.transform(held)
     err = scored.agg(F.avg((F.col("prediction") - F.col("label")) ** 2).alias("m"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import tables
-from weekcast.config import REFERENCE
+from weekcast.config import STANDARD
 from weekcast.functions.series import smoothing_matrix
 from weekcast.plans import results as R
 from weekcast.plans.features import Inputs, feature_table, inputs_from_tables
@@ -28,11 +28,11 @@ def test_weekly_units_are_conserved(spark):
 
 def test_features_do_not_depend_on_partitioning(spark):
     d = tables("odd")
-    base = inputs_from_tables(spark, d, REFERENCE)
+    base = inputs_from_tables(spark, d, STANDARD)
     shuffled = Inputs(base.sales.repartition(7), base.daily.repartition(3), base.relation.repartition(5),
                       base.info.repartition(2), base.spine.repartition(4))
-    a = feature_table(base, REFERENCE).drop("category_path")
-    b = feature_table(shuffled, REFERENCE).drop("category_path")
+    a = feature_table(base, STANDARD).drop("category_path")
+    b = feature_table(shuffled, STANDARD).drop("category_path")
     assert_same_rows(a.collect(), b.collect())
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import sales_rows, table
-from weekcast.config import REFERENCE
+from weekcast.config import STANDARD
 from weekcast.functions.series import smooth_array, smooth_columns, smoothing_matrix
 from weekcast.operators.staging import stage_sales
 from weekcast.plans.features import Inputs, frame_table
@@ -56,7 +56,7 @@ def _golden_inputs(spark):
     # Made-up shop: one spine SKU with the golden series, one that sold only
     # in week 40, one that never sold.
     rows = sales_rows("golden", "g1", dict(enumerate(GOLDEN))) + sales_rows("old", "g2", {40: 3})
-    sales = stage_sales(table(spark, "goodsale", rows), REFERENCE.anchor)
+    sales = stage_sales(table(spark, "goodsale", rows), STANDARD.anchor)
     relation = table(spark, "goods_sku_relation", [("golden", "g1"), ("old", "g2"), ("never", "g3")])
     info = table(spark, "goodsinfo", [("g1", 1, 2, 3, 4, 5, 7, 4), ("g2", 1, 2, 3, 4, 5, 7, 1)])
     spine = table(spark, "target_skus", [("golden",), ("old",), ("never",)])
@@ -67,7 +67,7 @@ def _golden_inputs(spark):
 
 
 def test_golden_frames(spark):
-    frames = frame_table(_golden_inputs(spark), REFERENCE, with_traffic=False, with_launch=False)
+    frames = frame_table(_golden_inputs(spark), STANDARD, with_traffic=False, with_launch=False)
     got = {(r.frame, r.sku_id): r for r in frames.collect()}
     train, score = got[("train", "golden")], got[("score", "golden")]
     assert [train[f"sales_lag_{j}"] for j in range(8)] == pytest.approx([12, 11, 6, 3, 6, 7, 4, 9])
@@ -83,7 +83,7 @@ def test_golden_frames(spark):
 
 
 def test_zero_versus_missing(spark):
-    frames = frame_table(_golden_inputs(spark), REFERENCE, with_traffic=False, with_launch=False)
+    frames = frame_table(_golden_inputs(spark), STANDARD, with_traffic=False, with_launch=False)
     got = {(r.frame, r.sku_id): r for r in frames.collect()}
     old, never = got[("train", "old")], got[("train", "never")]
     assert [old[f"sales_lag_{j}"] for j in range(8)] == [0.0] * 8 and old.label == 0.0

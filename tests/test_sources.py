@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import table
 from tests.compare import assert_same_rows
 from tests.conftest import tables
-from weekcast.config import REFERENCE
+from weekcast.config import STANDARD
 from weekcast.operators.staging import stage_sales
 from weekcast.plans import results as R
 from weekcast.sources.forecast_file import read_forecast, read_forecast_lines, write_forecast_text
@@ -46,7 +46,7 @@ def test_stage_roundtrip_keeps_types_and_rows(spark):
     back = R.stage_roundtrip(spark, d)
     assert back.schema.simpleString() == ("struct<data_date:date,goods_id:string,sku_id:string,goods_num:bigint,"
                                           "goods_price:string,orginal_shop_price:string,own_week:int>")
-    assert_same_rows(back.collect(), stage_sales(read_table(spark, d, "goodsale"), REFERENCE.anchor).collect())
+    assert_same_rows(back.collect(), stage_sales(read_table(spark, d, "goodsale"), STANDARD.anchor).collect())
     assert back.where(F.col("own_week") < 0).count() > 0
 
 
@@ -100,4 +100,4 @@ def test_invalid_date_fails_staging(spark):
     # Made-up sale row with an impossible day.
     bad = table(spark, "goodsale", [("20180230", "g", "s", 1, "1", "1")])
     with pytest.raises(Exception, match="20180230"):
-        stage_sales(bad, REFERENCE.anchor).collect()
+        stage_sales(bad, STANDARD.anchor).collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import tables
-from weekcast.config import REFERENCE
+from weekcast.config import STANDARD
 from weekcast.plans import results as R
 from weekcast.streaming import jobs as streams
 
@@ -39,9 +39,9 @@ def test_weekly_sales_stream_resumes_without_loss_or_double_count(spark, scratch
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
     _move_in(parts[0], inbox, 0)
     _move_in(parts[1], inbox, 1)
-    streams.stream_weekly_sales(spark, inbox, out, ckpt, REFERENCE.anchor)
+    streams.stream_weekly_sales(spark, inbox, out, ckpt, STANDARD.anchor)
     _move_in(parts[2], inbox, 2)
-    got = streams.stream_weekly_sales(spark, inbox, out, ckpt, REFERENCE.anchor)
+    got = streams.stream_weekly_sales(spark, inbox, out, ckpt, STANDARD.anchor)
     assert_same_rows(got.collect(), R.weekly_sales(spark, d).collect())
 
 
@@ -52,9 +52,9 @@ def test_weekly_traffic_stream_equals_batch(spark, scratch_dir):
     os.makedirs(inbox)
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
     _move_in(parts[1], inbox, 0)
-    streams.stream_weekly_traffic(spark, inbox, out, ckpt, REFERENCE.anchor)
+    streams.stream_weekly_traffic(spark, inbox, out, ckpt, STANDARD.anchor)
     _move_in(parts[0], inbox, 1)
-    got = streams.stream_weekly_traffic(spark, inbox, out, ckpt, REFERENCE.anchor)
+    got = streams.stream_weekly_traffic(spark, inbox, out, ckpt, STANDARD.anchor)
     assert_same_rows(got.collect(), R.weekly_traffic(spark, d).collect())
 
 
@@ -65,10 +65,10 @@ def test_stage_stream_lands_every_row_once(spark, scratch_dir):
     os.makedirs(inbox)
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
     _move_in(parts[0], inbox, 0)
-    streams.stream_stage_sales(spark, inbox, out, ckpt, REFERENCE.anchor)
-    streams.stream_stage_sales(spark, inbox, out, ckpt, REFERENCE.anchor)
+    streams.stream_stage_sales(spark, inbox, out, ckpt, STANDARD.anchor)
+    streams.stream_stage_sales(spark, inbox, out, ckpt, STANDARD.anchor)
     _move_in(parts[1], inbox, 1)
-    got = streams.stream_stage_sales(spark, inbox, out, ckpt, REFERENCE.anchor)
+    got = streams.stream_stage_sales(spark, inbox, out, ckpt, STANDARD.anchor)
     assert_same_rows(got.collect(), R.stage_sales_result(spark, d).collect())
 
 

@@ -15,6 +15,6 @@ Layout:
   weekly aggregation jobs
 """
 
-from weekcast.config import REFERENCE, FrameSpec, Preset
+from weekcast.config import STANDARD, FrameSpec, Preset
 
-__all__ = ["REFERENCE", "FrameSpec", "Preset"]
+__all__ = ["STANDARD", "FrameSpec", "Preset"]

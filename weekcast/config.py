@@ -1,10 +1,11 @@
 """Constants of the forecasting job, gathered in one frozen preset.
 
-Every operator takes its constants as arguments; :data:`REFERENCE` supplies
-the values of the original competition pipeline, including its known quirks
-(a recency weight applied twice to one week, horizon factors that compound on
-week 3).  A different preset is just another value, e.g. a backtest that moves
-the anchor back by some weeks.
+Every operator takes its constants as arguments; :data:`STANDARD` supplies
+the job's standard values, including two deliberate irregularities kept so
+that its forecasts stay comparable with earlier ones (a recency weight applied
+twice to one week, horizon factors that compound on week 3).  A different
+preset is just another value, e.g. a backtest that moves the anchor back by
+some weeks.
 """
 
 from __future__ import annotations
@@ -70,17 +71,17 @@ class Preset:
 
 ANCHOR = dt.date(2018, 3, 16)
 
-# Horizon factors of the original job: week1..week3 are 1, 1.3 and 1.7 times
+# Standard horizon factors: week1..week3 are 1, 1.3 and 1.7 times
 # the prediction; weeks 4 and 5 are written as 2.1 and 0.7 but applied to the
 # already-scaled week 3, so they are 1.7 / 1.6 * 2.1 and 1.7 / 1.6 * 0.7.
 _WEEK3 = 1.7
-REFERENCE_HORIZON = (1.0, 1.3, _WEEK3, _WEEK3 / 1.6 * 2.1, _WEEK3 / 1.6 * 0.7)
+STANDARD_HORIZON = (1.0, 1.3, _WEEK3, _WEEK3 / 1.6 * 2.1, _WEEK3 / 1.6 * 0.7)
 
-REFERENCE = Preset(
+STANDARD = Preset(
     anchor=ANCHOR,
     frames=(
         # Training frame: lags are weeks 7..14, the label is week 0.  Its
-        # recency weights count lag 5 twice and skip lag 6, as the original.
+        # recency weights count lag 5 twice and skip lag 6 (kept for comparability).
         FrameSpec("train", 7, ANCHOR, (13, 7, 6, 5, 4, 5, 0, 1), True),
         # Scoring frame: lags are weeks 0..7; product age is taken 52 days
         # after the anchor.
@@ -90,5 +91,5 @@ REFERENCE = Preset(
     week_weights={8: 1.1, 9: 1.2, 10: 1.0, 11: 0.6, 12: 0.7, 13: 0.8, 14: 0.9},
     # Season 4 is halved, seasons 1 to 3 lose a tenth.
     season_factors={4: 0.5, 1: 0.9, 2: 0.9, 3: 0.9},
-    horizon_factors=REFERENCE_HORIZON,
+    horizon_factors=STANDARD_HORIZON,
 )

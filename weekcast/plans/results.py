@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.config import REFERENCE
+from weekcast.config import STANDARD
 from weekcast.functions.dates import parse_day
 from weekcast.functions.prices import parse_price
 from weekcast.functions.ratios import safe_ratio
@@ -35,7 +35,7 @@ from weekcast.sources.staging import read_staged, write_staged
 from weekcast.sources.tables import STORAGE_ORDER, TABLE_SCHEMAS, read_table, table_path
 from weekcast.streaming import jobs as streams
 
-P = REFERENCE
+P = STANDARD
 N = P.n_lags
 
 
