@@ -30,7 +30,8 @@ def row_width(df: DataFrame) -> int:
 
 
 def join_back(members: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left",
-              max_bytes: int = DEFAULT_BROADCAST_BYTES, rows: int | None = None) -> DataFrame:
+              max_bytes: int = DEFAULT_BROADCAST_BYTES, rows: int | None = None,
+              row_bytes: int | None = None) -> DataFrame:
     """Join ``summary`` (one row per key) onto ``members``.
 
     The summary's row count is measured first; when rows times the estimated
@@ -39,10 +40,11 @@ def join_back(members: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     overload one task.  Beyond that bound the join is a plain shuffle join
     (adaptive execution may still split skewed partitions).  ``rows`` is an
     upper bound on the summary's row count when one is already known, which
-    saves the counting job.
+    saves the counting job; ``row_bytes`` replaces the schema-based width
+    estimate when the caller knows it (e.g. arrays of a fixed length).
     """
     if rows is None:
         rows = summary.count()
-    if rows * row_width(summary) <= max_bytes:
+    if rows * (row_bytes or row_width(summary)) <= max_bytes:
         return members.join(F.broadcast(summary), list(keys), how)
     return members.join(summary, list(keys), how)

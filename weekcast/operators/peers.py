@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions import sqltext as sql
-from weekcast.operators.joins import join_back
+from weekcast.operators.joins import join_back, row_width
 
 # Peer keys: feature prefix -> grouping column.
 PEER_KEYS = {"goods": "goods_id", "cat1": "cat_level1_id", "path": "category_path", "brand": "brand_id"}
@@ -172,7 +172,8 @@ def approx_path_rank_fraction(long: DataFrame, value: str = "sales_win", group:
     sketch = (long.where(F.col(value).isNotNull()).groupBy(*keys)
               .agg(F.percentile_approx(value, fractions, accuracy).alias("q"),
                    F.count(F.lit(1)).alias("n")))
-    joined = join_back(long, sketch, keys, "left")
+    # each sketch row holds ``grid`` doubles plus its keys and count
+    joined = join_back(long, sketch, keys, "left", row_bytes=row_width(sketch) + 8 * grid)
     v = F.col(value)
     below = F.size(F.filter("q", lambda x: x < v))
     upto = F.size(F.filter("q", lambda x: x <= v))
