@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def bounded_batches(batches: Iterator[pa.RecordBatch], column: str,
                     max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slice record batches so that ``column`` holds about ``max_bytes`` per slice (one row at least)."""
     for batch in batches:
-        lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_pylist()
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = size = 0
         for row, length in enumerate(lengths):
             if size and size + length > max_bytes:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, simhash, token_arrays, token_counts
+from weekcast.llm import decontamination, language_id, simhash, token_arrays, token_counts
 from weekcast.llm.common import table
 from weekcast.session import run_dir
 
@@ -39,3 +39,11 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     token_arrays.write_token_files(table(spark, data_dir, "documents"), folder,
                                    tokenizer_file("word_bpe_49k.json"), end_id=1)
     return token_arrays.token_file_report(spark, folder)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones; ``held_out`` marks the rest."""
+    docs, vocabulary = table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
+    model = language_id.fit(docs.where(~language_id.held_out()), vocabulary)
+    return language_id.predict_language(docs, vocabulary, model).select(
+        "doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score")
