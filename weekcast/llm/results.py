@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, language_id, simhash, token_arrays, token_counts
+from weekcast.llm import decontamination, language_id, simhash, token_arrays, token_counts, warc
 from weekcast.llm.common import table
 from weekcast.session import run_dir
 
@@ -47,3 +47,32 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(~language_id.held_out()), vocabulary)
     return language_id.predict_language(docs, vocabulary, model).select(
         "doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score")
+
+
+PAGE_RECORD = "urn:page:"
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as a WARC record and report, page by page, what the archives hold.
+
+    Payloads of 100 bytes or more are stored once; repeats become revisits.
+    """
+    warc.register(spark)
+    pages = table(spark, data_dir, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
+    record = F.concat(F.lit(PAGE_RECORD), F.col("page_id").cast("string"))
+    refers = F.concat(F.lit(PAGE_RECORD), F.col("first").cast("string"))
+    folder = run_dir(spark, "page-archive")
+    (warc.with_revisits(pages, "page_id")
+     .select("record_type", record.alias("record_id"), refers.alias("refers_to"), F.col("url").alias("target_uri"),
+             F.lit(None).cast("string").alias("date"), F.concat(F.lit("sha256:"), "payload_digest").alias("payload_digest"),
+             "payload_bytes", F.when(F.col("record_type") == warc.RESPONSE, F.col("payload")).alias("payload"))
+     .write.format("warc").mode("append").save(folder))
+    read = spark.read.format("warc").load(folder)
+    return read.select(
+        _page_number("record_id").alias("page_id"), "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", _page_number("refers_to").alias("refers_to"), "target_uri")
+
+
+def _page_number(record: str) -> Column:
+    return F.col(record).substr(F.lit(len(PAGE_RECORD) + 1), F.length(record)).cast("long")
