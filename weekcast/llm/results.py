@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, language_id, simhash, token_arrays, token_counts, warc
+from weekcast.llm import decontamination, language_id, simhash, token_arrays, token_counts, url_filter, warc
 from weekcast.llm.common import table
 from weekcast.session import run_dir
 
@@ -76,3 +76,13 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _page_number(record: str) -> Column:
     return F.col(record).substr(F.lit(len(PAGE_RECORD) + 1), F.length(record)).cast("long")
+
+
+# Host and path rules of the page filter; the longest one that fits decides.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
+             "net/fr/": "block"}
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked: by a rule, or else by trees trained on rule-judged URLs."""
+    return url_filter.judge(table(spark, data_dir, "pages"), URL_RULES)
