@@ -38,6 +38,17 @@ def bounded_batches(batches: Iterator[pa.RecordBatch], column: str,
             yield batch.slice(start)
 
 
+def without_ids(docs: DataFrame, ids: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``; rows without an id stay.
+
+    Up to ``broadcast_rows`` ids are broadcast, so that texts stay where they
+    are; more take a shuffle join.
+    """
+    ids = materialize(ids.select("doc_id").where("doc_id is not null").distinct())
+    return docs.join(F.broadcast(ids) if ids.count() <= broadcast_rows else ids, "doc_id", "left_anti").select(
+        docs.columns)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Group the nodes of ``links(a, b)`` into components: one row ``(node, root)`` per linked node.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from weekcast.llm.common import bounded_batches
+from weekcast.llm.common import bounded_batches, without_ids
 
 # Words are runs of 0-9, a-z and non-ASCII characters, after lower-casing A-Z; the rest separates.
 WORD_BYTES = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 32
@@ -145,4 +145,4 @@ def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) ->
     Rows with a null ``doc_id`` stay.
     """
     bad = benchmark_hits(docs, items, window).where(F.size("spans") > 0).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, bad)

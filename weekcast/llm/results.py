@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, language_id, simhash, token_arrays, token_counts, url_filter, warc
+from weekcast.llm import (decontamination, language_id, mixing, repeated_text, simhash, token_arrays, token_counts,
+                          url_filter, warc)
 from weekcast.llm.common import table
-from weekcast.session import run_dir
+from weekcast.session import materialize, run_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -86,3 +87,29 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked: by a rule, or else by trees trained on rule-judged URLs."""
     return url_filter.judge(table(spark, data_dir, "pages"), URL_RULES)
+
+
+MIX_LEVELS = ["domain", "lang", "source"]
+
+
+def with_mix(docs: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
+    """How often each document enters a mix by domain, language and source.
+
+    A source's domain is its name without the number at its end.
+    """
+    sized = materialize(docs.select(
+        "doc_id", F.regexp_replace("source", r"\d+$", "").alias("domain"), "lang", "source",
+        mixing.token_length(F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("n_tokens")))
+    return mixing.mix(sized, MIX_LEVELS, "n_tokens", budget_share=budget_share, max_epochs=max_epochs)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies of each document in a mix as large as the corpus that favours small languages and sources."""
+    return with_mix(table(spark, data_dir, "documents"), budget_share=1.0, max_epochs=4)
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that also occur elsewhere."""
+    kept = repeated_text.without_repeated_text(table(spark, data_dir, "documents"), length=400)
+    return kept.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
+                       "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
