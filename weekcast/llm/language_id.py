@@ -27,7 +27,7 @@ UNKNOWN = "und"
 LONGEST_WORD = 32
 LONGEST_PIECE = 12
 FLOOR = 1e-6
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 # ASCII characters other than a-z separate words.
 WORD_BYTES = bytes(b if 0x61 <= b <= 0x7A or b >= 0x80 else 32 for b in range(256))
 

@@ -30,7 +30,7 @@ from weekcast.llm.common import bounded_batches
 from weekcast.llm.storage import locate
 
 SAMPLE = 256
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 class EliasFano:
