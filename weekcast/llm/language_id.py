@@ -197,6 +197,8 @@ class Scorer:
         self.scores = np.zeros((0, len(self.languages)))
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        if not self.languages:
+            return [(UNKNOWN, 0.0)] * len(texts)
         split = [words_of(x) for x in texts]
         new = list(set().union(*split) - self.known.keys())
         if len(self.known) + len(new) > CACHED_WORDS:
@@ -206,7 +208,7 @@ class Scorer:
         self.scores = np.vstack([self.scores, word_scores(new, self.pieces, self.probability)])
         found = []
         for text, words in zip(texts, split):
-            if not self.languages or not has_letter(text):
+            if not has_letter(text):
                 found.append((UNKNOWN, 0.0))
                 continue
             total = self.scores[[self.known[w] for w in words]].sum(axis=0)

@@ -88,6 +88,7 @@ def mix(docs: DataFrame, levels: list[str], tokens: str, weights: dict[tuple, fl
     sizes = {tuple(r[:-1]): float(r["size"] or 0) for r in leaves}
     budgets = leaf_budgets({k: v * max_epochs for k, v in sizes.items()}, weights or {},
                            budget_share * sum(sizes.values()))
+    budgets.pop((), None)  # an empty table has no leaves
     plan = [(*leaf, min(max_epochs, int((amount + 0.5) // sizes[leaf])) if sizes[leaf] else 1, amount)
             for leaf, amount in budgets.items()]
     plan = [(*p[:-1], int(p[-1] + 0.5 - p[-2] * sizes[p[:-2]])) for p in plan]
