@@ -2,7 +2,7 @@
 
 Every operator takes its constants as arguments; :data:`STANDARD` supplies
 the job's standard values, including two deliberate irregularities kept so
-that its forecasts stay comparable with earlier ones (a recency weight applied
+that forecasts follow their fixed definition (a recency weight applied
 twice to one week, horizon factors that compound on week 3).  A different
 preset is just another value, e.g. a backtest that moves the anchor back by
 some weeks.

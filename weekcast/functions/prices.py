@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
+
 
 def parse_price(col: Column | str) -> Column:
     """Drop thousands separators and read the text as a double.
 
     ``'1,299.50'`` is 1299.5; NULL stays NULL.  Text that is still not a
-    number fails the job, independent of the session's ANSI setting.
+    plain decimal number (``NaN`` or ``12d``, for example) fails the job,
+    independent of the session's ANSI setting.
     """
     c = F.col(col) if isinstance(col, str) else col
     text = F.replace(c.cast("string"), F.lit(","), F.lit(""))
-    value = text.try_cast("double")
+    value = F.when(text.rlike(DECIMAL), text.try_cast("double"))
     return F.when(text.isNotNull() & value.isNull(),
                   F.raise_error(F.concat(F.lit("invalid price text: "), c.cast("string")))).otherwise(value)

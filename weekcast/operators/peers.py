@@ -151,7 +151,15 @@ def path_ranks(long: DataFrame, value: str = "sales_win", group: str = "category
               .select(*keys, value,
                       (F.col("offset") + F.sum("n").over(within) - F.col("n") + (F.col("n") + 1) / F.lit(2.0))
                       .alias("path_rank")))
-    return long.join(ranked, [*keys, value], "left")
+    return join_back(long, ranked, [*keys, value], "left")
+
+
+def add_path_ranks(table: DataFrame, frames: DataFrame, n_windows: int) -> DataFrame:
+    """Add ``path_rank_1..n``: each SKU's rank of cumulative sales within its path, per window."""
+    long = by_window(frames, ["sales_win"], n_windows, keys=("frame", "sku_id", "category_path"))
+    ranks = path_ranks(long).groupBy("frame", "sku_id").agg(*[
+        F.max(F.when(F.col("win") == i, F.col("path_rank"))).alias(f"path_rank_{i}") for i in range(1, n_windows + 1)])
+    return table.join(ranks, ["frame", "sku_id"], "left")
 
 
 def approx_path_rank_fraction(long: DataFrame, value: str = "sales_win", group: str = "category_path",

@@ -62,11 +62,17 @@ def spine_table(inp: Inputs, preset: Preset, with_traffic: bool = True, with_lau
     return fr.with_smoothed(enriched, preset.n_weeks)
 
 
-def frame_table(inp: Inputs, preset: Preset, with_traffic: bool = True, with_launch: bool = True) -> DataFrame:
-    """Both frames per spine SKU with lag columns, recency, mean, median and window columns."""
+def frame_table(inp: Inputs, preset: Preset, with_traffic: bool = True, with_launch: bool = True,
+                shared: bool = True) -> DataFrame:
+    """Both frames per spine SKU with lag columns, recency, mean, median and window columns.
+
+    ``shared`` computes them once for plans that read them in several branches;
+    a single reader leaves it off, so that only the columns it needs are built.
+    """
     spine = spine_table(inp, preset, with_traffic, with_launch)
     frames = fr.supervised_frames(spine, preset, with_traffic)
-    return materialize(fr.with_window_features(frames, preset.n_lags))
+    features = fr.with_window_features(frames, preset.n_lags)
+    return materialize(features) if shared else features
 
 
 def peer_table(frames: DataFrame, preset: Preset, groups: Sequence[str] = ("goods", "cat1", "path", "brand"),

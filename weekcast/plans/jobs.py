@@ -98,6 +98,7 @@ def fit_and_forecast(spark: SparkSession, inp: Inputs, out_dir: str, preset: Pre
     catalog = cat.sku_catalog(inp.relation, inp.info)
     weeks = spread_horizon(predictions, season_adjust(inp.spine, catalog, preset), preset)
     write_forecast_text(weeks, f"{out_dir}/forecast", FORECAST_COLUMNS)
+    matrix.unpersist()  # later readers take it from its file
     return ForecastRun(read_forecast(spark, f"{out_dir}/forecast", FORECAST_SCHEMA), predictions,
                        spark.read.parquet(f"{out_dir}/importances"), matrix, model)
 
@@ -111,7 +112,7 @@ def forecast_job(spark: SparkSession, data_dir: str, out_dir: str, preset: Prese
 
 def rule_forecast(inp: Inputs, preset: Preset) -> DataFrame:
     """Five weeks per spine SKU from the scoring frame's recency score instead of a model."""
-    frames = frame_table(inp, preset, with_traffic=False, with_launch=False)
+    frames = frame_table(inp, preset, with_traffic=False, with_launch=False, shared=False)
     score = frames.where(F.col("frame") == "score").select("sku_id", F.col("recency_score").alias("prediction"))
     catalog = cat.sku_catalog(inp.relation, inp.info)
     return spread_horizon(score, season_adjust(inp.spine, catalog, preset), preset)

@@ -28,7 +28,7 @@ from weekcast.operators.staging import stage_daily as stage_daily_rows
 from weekcast.plans import jobs
 from weekcast.plans.features import (Inputs, feature_table, frame_table, inputs_from_tables, peer_table,
                                      spine_table)
-from weekcast.session import run_dir
+from weekcast.session import resume_dir, run_dir
 from weekcast.sources.csv_text import ORDER_COLUMN, read_header_csv, write_header_csv
 from weekcast.sources.forecast_file import read_forecast_lines, write_forecast_text
 from weekcast.sources.staging import read_staged, write_staged
@@ -247,8 +247,8 @@ def reweight_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spine.select("sku_id", *[reweighted_sales(k, P).alias(f"sales_{k}") for k in range(P.n_weeks)])
 
 
-def _frames(spark: SparkSession, data_dir: str, traffic: bool, launch: bool) -> DataFrame:
-    return frame_table(_inputs(spark, data_dir), P, with_traffic=traffic, with_launch=launch)
+def _frames(spark: SparkSession, data_dir: str, traffic: bool, launch: bool, shared: bool = True) -> DataFrame:
+    return frame_table(_inputs(spark, data_dir), P, with_traffic=traffic, with_launch=launch, shared=shared)
 
 
 def enrich_spine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,44 +257,45 @@ def enrich_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every frame feature and every peer feature per frame and spine SKU, in wide form."""
-    return peer_table(_frames(spark, data_dir, True, True), P)
+    """Every frame feature and every peer feature per frame and spine SKU, path ranks included, in wide form."""
+    frames = _frames(spark, data_dir, True, True)
+    return peers.add_path_ranks(peer_table(frames, P), frames, N)
 
 
 def supervised_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and scoring frames: lagged series, static attributes and the label."""
-    return _frames(spark, data_dir, True, True).select(*frame_columns(N))
+    return _frames(spark, data_dir, True, True, shared=False).select(*frame_columns(N))
 
 
 def recency_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted mean of the eight most recent smoothed weeks, per frame."""
-    return _frames(spark, data_dir, False, False).select("frame", "sku_id", "recency_score")
+    return _frames(spark, data_dir, False, False, shared=False).select("frame", "sku_id", "recency_score")
 
 
 def trailing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the eight lagged weekly sales, per frame."""
-    return _frames(spark, data_dir, False, False).select("frame", "sku_id", "mean_sale")
+    return _frames(spark, data_dir, False, False, shared=False).select("frame", "sku_id", "mean_sale")
 
 
 def trailing_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median of the eight lagged weekly sales, per frame."""
-    return _frames(spark, data_dir, False, False).select("frame", "sku_id", "median_sale")
+    return _frames(spark, data_dir, False, False, shared=False).select("frame", "sku_id", "median_sale")
 
 
 def cumulative_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative sales, cart, favourite and buyer counts per frame and window."""
-    f = _frames(spark, data_dir, True, False)
+    f = _frames(spark, data_dir, True, False, shared=False)
     return peers.by_window(f, ["sales_win", "cart_win", "favorites_win", "uv_win"], N)
 
 
 def click_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goods clicks of the window's last lag, per frame and window."""
-    return peers.by_window(_frames(spark, data_dir, True, False), ["click_win"], N)
+    return peers.by_window(_frames(spark, data_dir, True, False, shared=False), ["click_win"], N)
 
 
 def sales_per_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative sales over one week of goods clicks, per frame and window."""
-    f = _frames(spark, data_dir, True, False)
+    f = _frames(spark, data_dir, True, False, shared=False)
     f = f.select("*", *[safe_ratio(f"sales_win_{i}", f"click_win_{i}").alias(f"sales_per_click_{i}")
                         for i in range(1, N + 1)])
     return peers.by_window(f, ["sales_per_click"], N)
@@ -399,20 +400,20 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale rows staged by a restartable stream."""
-    base = run_dir(spark, "stream_stage_sales")
+    base = resume_dir(spark, "stream_stage_sales", data_dir)
     return streams.stream_stage_sales(spark, table_path(data_dir, "goodsale"), f"{base}/out", f"{base}/checkpoint",
                                       P.anchor)
 
 
 def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly units per SKU kept current by a stream."""
-    base = run_dir(spark, "stream_weekly_sales")
+    base = resume_dir(spark, "stream_weekly_sales", data_dir)
     return streams.stream_weekly_sales(spark, table_path(data_dir, "goodsale"), f"{base}/out", f"{base}/checkpoint",
                                        P.anchor)
 
 
 def stream_weekly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly traffic per goods kept current by a stream."""
-    base = run_dir(spark, "stream_weekly_traffic")
+    base = resume_dir(spark, "stream_weekly_traffic", data_dir)
     return streams.stream_weekly_traffic(spark, table_path(data_dir, "goodsdaily"), f"{base}/out",
                                          f"{base}/checkpoint", P.anchor)

@@ -7,6 +7,7 @@ nothing is ever written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/weekcast/{name}/run-{uuid.uuid4().hex}"
 
 
+def resume_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder of stream ``name`` over ``data_dir``, the same on every call, so that the stream resumes there."""
+    return f"{shared_dir(spark)}/weekcast/{name}/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and read it back, when several branches of a plan consume it.
 

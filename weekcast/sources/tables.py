@@ -56,13 +56,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, keep_order: bool =
     return typed(df, name)
 
 
-def stream_source_options(path: str) -> tuple[str, dict[str, str]]:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in the store that Spark reads it from."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    location = jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(conf).getFileStatus(location).isDirectory()
+
+
+def stream_source_options(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     """Folder and options that make a file-stream source watch ``path``.
 
     A file-stream source needs a folder; a single table file is watched
     through its folder with a glob filter on its name.
     """
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, base = os.path.split(path)
         return folder, {"pathGlobFilter": base}
     return path, {}

@@ -35,7 +35,7 @@ def _schema(name: str) -> StructType:
 
 def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving rows of raw table ``name``: parquet files appearing under ``source``."""
-    folder, opts = stream_source_options(source)
+    folder, opts = stream_source_options(spark, source)
     reader = spark.readStream.schema(_schema(name)).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
