@@ -81,7 +81,7 @@ STANDARD = Preset(
     anchor=ANCHOR,
     frames=(
         # Training frame: lags are weeks 7..14, the label is week 0.  Its
-        # recency weights count lag 5 twice and skip lag 6 (kept for comparability).
+        # recency weights count lag 5 twice and skip lag 6, as the forecast defines them.
         FrameSpec("train", 7, ANCHOR, (13, 7, 6, 5, 4, 5, 0, 1), True),
         # Scoring frame: lags are weeks 0..7; product age is taken 52 days
         # after the anchor.
