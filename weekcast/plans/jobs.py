@@ -35,18 +35,21 @@ class StagedPaths:
     daily: str
 
 
-def prepare_facts(spark: SparkSession, data_dir: str, out_dir: str, preset: Preset) -> tuple[StagedPaths, DataFrame]:
+def prepare_facts(spark: SparkSession, data_dir: str, out_dir: str, preset: Preset,
+                  file_format: str = "parquet") -> tuple[StagedPaths, DataFrame]:
     """Stage raw sales (all SKUs, partitioned by week) and spine traffic (stored order kept).
 
-    Both outputs are replaced on a rerun.  Returns the paths and a manifest
+    The raw tables are parquet, or header CSV with ``file_format="csv"``.  Both
+    outputs are replaced on a rerun.  Returns the paths and a manifest
     ``(staged_table, own_week, record_count, measure_total)`` computed from the
     written tables, so it describes what was actually stored.
     """
     paths = StagedPaths(f"{out_dir}/staged_sales", f"{out_dir}/staged_daily")
-    relation = read_table(spark, data_dir, "goods_sku_relation")
-    spine = read_table(spark, data_dir, "target_skus")
-    sales = stage_sales(read_table(spark, data_dir, "goodsale"), preset.anchor)
-    daily = stage_daily(read_table(spark, data_dir, "goodsdaily", keep_order=True), spine, relation, preset.anchor)
+    relation = read_table(spark, data_dir, "goods_sku_relation", file_format=file_format)
+    spine = read_table(spark, data_dir, "target_skus", file_format=file_format)
+    sales = stage_sales(read_table(spark, data_dir, "goodsale", file_format=file_format), preset.anchor)
+    traffic = read_table(spark, data_dir, "goodsdaily", keep_order=True, file_format=file_format)
+    daily = stage_daily(traffic, spine, relation, preset.anchor)
     write_staged(sales, paths.sales, partition_by="own_week")
     write_staged(daily, paths.daily)
     return paths, manifest(spark, paths)
@@ -64,12 +67,12 @@ def manifest(spark: SparkSession, paths: StagedPaths) -> DataFrame:
     return per_week(sales, "sales", "goods_num").unionByName(per_week(daily, "daily", "goods_click"))
 
 
-def staged_inputs(spark: SparkSession, data_dir: str, paths: StagedPaths) -> Inputs:
+def staged_inputs(spark: SparkSession, data_dir: str, paths: StagedPaths, file_format: str = "parquet") -> Inputs:
     return Inputs(read_staged(spark, paths.sales, STAGED_SALES_COLUMNS),
                   read_staged(spark, paths.daily, STAGED_DAILY_COLUMNS),
-                  read_table(spark, data_dir, "goods_sku_relation"),
-                  read_table(spark, data_dir, "goodsinfo"),
-                  read_table(spark, data_dir, "target_skus"))
+                  read_table(spark, data_dir, "goods_sku_relation", file_format=file_format),
+                  read_table(spark, data_dir, "goodsinfo", file_format=file_format),
+                  read_table(spark, data_dir, "target_skus", file_format=file_format))
 
 
 @dataclass(frozen=True)
@@ -104,10 +107,10 @@ def fit_and_forecast(spark: SparkSession, inp: Inputs, out_dir: str, preset: Pre
 
 
 def forecast_job(spark: SparkSession, data_dir: str, out_dir: str, preset: Preset,
-                 n_trees: int | None = None) -> ForecastRun:
+                 n_trees: int | None = None, file_format: str = "parquet") -> ForecastRun:
     """Preparation, feature table, fit, importances and the delivered forecast, in that order."""
-    paths, _ = prepare_facts(spark, data_dir, f"{out_dir}/staged", preset)
-    return fit_and_forecast(spark, staged_inputs(spark, data_dir, paths), out_dir, preset, n_trees)
+    paths, _ = prepare_facts(spark, data_dir, f"{out_dir}/staged", preset, file_format)
+    return fit_and_forecast(spark, staged_inputs(spark, data_dir, paths, file_format), out_dir, preset, n_trees)
 
 
 def rule_forecast(inp: Inputs, preset: Preset) -> DataFrame:

@@ -18,10 +18,13 @@ from weekcast.functions.ratios import safe_ratio
 from weekcast.functions.text import category_path as path
 from weekcast.operators import catalog as cat
 from weekcast.operators import panel, peers, quality
+from weekcast.operators import factors
 from weekcast.operators import model as mdl
+from weekcast.operators.drift import feature_drift
+from weekcast.operators.forecast import demand_plan as plan_levels
 from weekcast.operators.forecast import season_adjust as season_factors
 from weekcast.operators.frames import frame_columns, reweighted_sales
-from weekcast.operators.history import smooth_history
+from weekcast.operators.history import goods_weeks, smooth_history
 from weekcast.operators.staging import (STAGED_DAILY_COLUMNS, STAGED_SALES_COLUMNS,
                                         stage_all_daily, stage_sales, spine_goods)
 from weekcast.operators.staging import stage_daily as stage_daily_rows
@@ -391,6 +394,29 @@ def rule_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_rule_forecast(spark, _inputs(spark, data_dir), f"{run_dir(spark, 'rule_forecast')}/forecast", P)
 
 
+def demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One forecast added up for purchasing: per SKU, goods, brand, category level and in total."""
+    weeks = jobs.forecast_job(spark, data_dir, run_dir(spark, "demand_plan"), P).forecast
+    return plan_levels(weeks, _catalog(spark, data_dir))
+
+
+def factor_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast's season and week factors beside those observed a year earlier."""
+    return factors.factor_review(_sales(spark, data_dir), _catalog(spark, data_dir),
+                                 read_table(spark, data_dir, "goodsinfo"), P)
+
+
+def spine_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution shift of each model feature between the training and the scoring frame."""
+    return feature_drift(model_matrix(spark, data_dir), mdl.model_features(N))
+
+
+def weekly_goods_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed weekly units of each goods over the whole history."""
+    weeks = goods_weeks(weekly_sales(spark, data_dir), read_table(spark, data_dir, "goods_sku_relation"))
+    return smooth_history(weeks, "goods_id").where("goods_id is not null")
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast error per method and horizon week after refitting on older weeks."""
     return jobs.backtest(spark, data_dir, run_dir(spark, "forecast_backtest"), P)

@@ -15,6 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekcast.sources.csv_text import read_header_csv
+
 # Declared column types of each raw table, in their stored order.
 TABLE_SCHEMAS: dict[str, list[tuple[str, str]]] = {
     "goodsale": [("data_date", "string"), ("goods_id", "string"), ("sku_id", "string"),
@@ -32,8 +34,8 @@ TABLE_SCHEMAS: dict[str, list[tuple[str, str]]] = {
 STORAGE_ORDER = "storage_order"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{file_format}"
 
 
 def typed(df: DataFrame, name: str) -> DataFrame:
@@ -43,12 +45,16 @@ def typed(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols, *extra)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, keep_order: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, keep_order: bool = False,
+               file_format: str = "parquet") -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its declared types.
 
+    ``file_format`` is ``parquet``, or ``csv`` for exports with a header line.
     ``keep_order`` adds the ``storage_order`` column (file path, row index),
     captured at the scan, before any shuffle can reorder rows.
     """
+    if file_format == "csv":
+        return read_header_csv(spark, table_path(data_dir, name, "csv"), TABLE_SCHEMAS[name], keep_order)
     df = spark.read.parquet(table_path(data_dir, name))
     if keep_order:
         df = df.withColumn(STORAGE_ORDER, F.struct(F.col("_metadata.file_path").alias("file"),
