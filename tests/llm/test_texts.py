@@ -123,6 +123,17 @@ def test_token_counts_reuse_the_store(docs, empty, scratch_dir):
     assert token_counts.count_tokens(empty, model, scratch_dir).count() == 0
 
 
+def test_pieces_counted_by_word_match_the_library(monkeypatch):
+    counter = token_counts.PieceCounter(tokenizer("piece_bpe_32k.model"))
+    assert counter.by_word
+    rng = np.random.default_rng(6)
+    parts = [" ", "  ", "a", "the", "station.", "\n", "\t", "\u3000", "\u00a0", "▁", "é", "<s>", "</s>", "\0", "漢字", "🙂", "3,14"]
+    texts = ["", " ", "   "] + ["".join(rng.choice(parts[:n], rng.integers(1, 12))) for n in (4, 9, 17) for _ in range(1500)]
+    for bound in (token_counts.CACHED_CHARS, 20):
+        monkeypatch.setattr(token_counts, "CACHED_CHARS", bound)
+        assert sum((counter.count(texts[i:i + 50]) for i in range(0, len(texts), 50)), []) == [len(x) for x in counter.model.encode(texts)]
+
+
 def test_token_files_round_trip(spark, docs, empty, scratch_dir):
     from tokenizers import Tokenizer
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from weekcast.llm.token_counts import load_model
+from weekcast.llm.token_counts import piece_counter
 from weekcast.session import materialize
 
 SLICES = 4096
@@ -28,8 +28,9 @@ def token_length(text: Column, model_path: str) -> Column:
     """Tokens of each whole text; null is empty."""
     @pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        model = load_model(model_path)
-        return pd.Series([len(model.encode(x or "")) for x in texts], dtype="int64")
+        counter = piece_counter(model_path)
+        parts = (texts.iloc[i:i + 256] for i in range(0, len(texts), 256))
+        return pd.Series([n for part in parts for n in counter.count([x or "" for x in part])], dtype="int64")
 
     return count(text)
 

@@ -8,6 +8,7 @@ encoded twice by the same one.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,6 +21,9 @@ from weekcast.llm.common import bounded_batches
 from weekcast.session import materialize
 
 STORE_SCHEMA = "digest binary, n_tokens long"
+SPACE = "▁"  # how pieces write a space
+WORD_END = re.compile("(?<=[^ ]) ")
+CACHED_CHARS = 8_000_000
 
 
 @lru_cache(maxsize=1)
@@ -27,6 +31,51 @@ def load_model(path: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
+class PieceCounter:
+    """Counts the pieces of whole texts, encoding each distinct word once while it is remembered.
+
+    Where no piece of the vocabulary runs on from a word into the space after
+    it, a text has as many pieces as its words have one by one; spaces beyond
+    the first belong to the next word.  Other vocabularies, ones that rewrite
+    text first, and texts that hold the sign for a space are encoded whole.
+    """
+
+    def __init__(self, path: str):
+        self.model = load_model(path)
+        pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
+        self.by_word = (self.model.normalize("Ａ\u3000  b ") == "▁Ａ\u3000▁▁b▁"
+                        and not any(SPACE in piece.lstrip(SPACE) for piece in pieces))
+        self.last_space = len(self.model.encode("a ")) - len(self.model.encode("a"))
+        self.known: dict[str, int] = {}
+        self.chars = 0
+
+    def count(self, texts: list[str]) -> list[int]:
+        split = [self._words(text) for text in texts]
+        new = set().union(*filter(None, split)).difference(self.known)
+        self.chars += sum(map(len, new))
+        if self.chars > CACHED_CHARS:
+            self.known, new = {}, set().union(*filter(None, split))
+            self.chars = sum(map(len, new))
+        new = list(new)
+        self.known.update(zip(new, map(len, self.model.encode(new, num_threads=1))))
+        return [len(self.model.encode(text)) if words is None else
+                sum(map(self.known.__getitem__, words)) + (self.last_space if words[-1:] == [""] != words else 0)
+                for text, words in zip(texts, split)]
+
+    def _words(self, text: str) -> list[str] | None:
+        """Words with the spaces beyond the first before them, or None if ``text`` must be encoded whole."""
+        if not self.by_word or SPACE in text:
+            return None
+        if "  " in text or text[:1] == " " or text[-1:] == " ":
+            return WORD_END.split(text)
+        return text.split(" ")
+
+
+@lru_cache(maxsize=1)
+def piece_counter(path: str) -> PieceCounter:
+    return PieceCounter(path)
+
+
 def file_digest(path: str) -> str:
     with open(path, "rb") as file:
         return hashlib.file_digest(file, "sha256").hexdigest()
@@ -39,9 +88,9 @@ def content(text: Column) -> Column:
 
 def _encode(model_path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model(model_path)
+        counter = piece_counter(model_path)
         for batch in bounded_batches(batches, "text"):
-            counts = [len(x) for x in model.encode(batch.column("text").to_pylist(), num_threads=1)]
+            counts = counter.count(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())],
                                              ["digest", "n_tokens"])
 
