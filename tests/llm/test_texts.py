@@ -68,7 +68,8 @@ def test_links_keep_connections_in_split_buckets(spark, block):
     assert all(found.get(v, v) == root[v] for v in values)
 
 
-def test_repeated_text_matches_brute_force(docs, empty):
+@pytest.mark.parametrize("most_sorted", [repeated_text.MOST_SORTED, 2, 0])
+def test_repeated_text_matches_brute_force(docs, empty, most_sorted):
     length, rows = 50, docs.where("doc_id is null or doc_id <> 6").collect()
     texts = [(r.text or "").encode() for r in rows]
     seen: dict = {}
@@ -79,11 +80,33 @@ def test_repeated_text_matches_brute_force(docs, empty):
     for r, t in zip(rows, texts):
         gone = {q for p in range(len(t) - length + 1) if seen[t[p:p + length]] > 1 for q in range(p, p + length)}
         expected.append((r.doc_id, len(gone), bytes(c for q, c in enumerate(t) if q not in gone)))
-    found = repeated_text.without_repeated_text(docs.where("doc_id is null or doc_id <> 6"), length, gram=16).collect()
+    found = repeated_text.without_repeated_text(docs.where("doc_id is null or doc_id <> 6"), length, gram=16,
+                                                most_sorted=most_sorted).collect()
     assert sorted(map(str, expected)) == sorted(str((r.doc_id, r.n_removed, bytes(r.kept))) for r in found)
     assert repeated_text.without_repeated_text(empty).count() == 0
 
 
+def test_stretches_of_a_widely_quoted_passage_never_meet_in_one_task(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    quoted = [rng.bytes(n).hex() for n in (60, 30)]  # one longer than a window, one shorter
+    texts = [rng.bytes(50).hex() + quoted[i % 2] + rng.bytes(50).hex() for i in range(400)]
+    sort = repeated_text._compare_stretches(100)
+
+    def small_groups_only(batches):
+        batches = list(batches)
+        grams = [g for b in batches for g in b.column("gram").to_pylist()]
+        assert max(map(grams.count, set(grams)), default=0) <= 50
+        yield from sort(iter(batches))
+
+    monkeypatch.setattr(repeated_text, "_compare_stretches", lambda length: small_groups_only)
+    rows = repeated_text.without_repeated_text(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                               length=100, gram=16, most_sorted=50).collect()
+    assert len(rows) == 400
+    for r in rows:
+        # Neighbouring characters may agree by chance and lengthen the repeat.
+        assert 120 <= r.n_removed <= 130 if r.doc_id % 2 == 0 else r.n_removed == 0
+
+
 def test_deep_shallow_order_sorts_and_measures():
     rng = np.random.default_rng(3)
     strings = [b"".join(rng.choice([b"a", b"b" * 40], rng.integers(0, 6)).tolist()) for _ in range(300)]

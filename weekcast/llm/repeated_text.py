@@ -12,6 +12,9 @@ about one anchor per 150 bytes, each with the stretch of windows around it.
   and once by what precedes it, which gives the common lengths of neighbours.
   Two stretches share a window exactly if they agree on some number of bytes
   before the anchor and on the rest of ``length`` after it.
+- An anchor with more than ``MOST_SORTED`` different stretches, such as one in a
+  passage that much of the corpus quotes, is too large for one task.  Its
+  windows are counted one by one instead, which any number of tasks can share.
 
 Suffixes are sorted the deep-shallow way: a multikey quicksort, eight bytes at
 a time, down to ``SHALLOW`` bytes, then a blind trie for each group that still
@@ -33,6 +36,7 @@ from weekcast.session import run_dir
 
 GRAM = 96
 SHALLOW = 32
+MOST_SORTED = 20_000
 PIECE = 1 << 20
 POSITION_BITS = 24
 _random = np.random.default_rng(400)
@@ -268,13 +272,21 @@ def _compare_stretches(length: int, rows: int = 20_000):
     return compare
 
 
+def _windows(stretches: DataFrame, length: int) -> DataFrame:
+    """Every window of ``stretches(gram, content, before, after)``: how far before the anchor it begins, and its hash."""
+    backs = F.sequence(F.lit(length) - F.octet_length("after"), F.octet_length("before"))
+    return stretches.select("gram", "content", "before", "after", F.explode(backs).alias("back")).select(
+        "gram", "content", "back", F.xxhash64(F.substring("before", F.lit(1), F.col("back")),
+                                              F.substring("after", F.lit(1), length - F.col("back"))).alias("window"))
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes before and after each wanted anchor of a text."""
     for batch in bounded_batches(batches, "text"):
         rows = []
         for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
             rows += [{"gram": w["gram"], "content": w["content"], "before": text[w["first"]:w["anchor"]][::-1],
-                      "after": text[w["anchor"]:w["stop"]]} for w in wanted]
+                      "after": text[w["anchor"]:w["stop"]], "crowded": w["crowded"]} for w in wanted]
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
@@ -298,7 +310,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "n_removed", "n_spans", "kept"])
 
 
-def without_repeated_text(docs: DataFrame, length: int = 400, gram: int = GRAM) -> DataFrame:
+def without_repeated_text(docs: DataFrame, length: int = 400, gram: int = GRAM,
+                          most_sorted: int = MOST_SORTED) -> DataFrame:
     """``doc_id``, ``n_removed`` and ``n_spans`` and the ``kept`` bytes for every row of ``docs(doc_id, text)``.
 
     Removed is every byte in a string of ``length`` bytes that also starts
@@ -320,17 +333,23 @@ def without_repeated_text(docs: DataFrame, length: int = 400, gram: int = GRAM)
     shared = stored(join_back(every, repeated, ["gram"], "inner"), "shared")
     contents = stored(shared.groupBy("gram", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("text_key", "doc_id", "first", "anchor", "stop")).alias("at")), "contents")
-    mixed = contents.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    mixed = contents.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select(
+        "gram", (F.col("n") > most_sorted).alias("crowded"))
     wanted = (join_back(contents, mixed, ["gram"], "inner")
               .groupBy(F.col("at.text_key").alias("text_key"), F.col("at.doc_id").alias("chosen"))
-              .agg(F.collect_list(F.struct("gram", "content", "at.first", "at.anchor", "at.stop")).alias("wanted")))
+              .agg(F.collect_list(F.struct("gram", "content", "at.first", "at.anchor", "at.stop", "crowded")).alias("wanted")))
     cut = (join_back(texts, stored(wanted, "wanted"), ["text_key"], "inner", row_bytes=600)
            .where(F.col("doc_id").eqNullSafe(F.col("chosen"))).select("text", "wanted")
-           .mapInArrow(_cut_out, "gram long, content long, before binary, after binary"))
-    reach = (cut.repartition("gram").sortWithinPartitions("gram", "content")
+           .mapInArrow(_cut_out, "gram long, content long, before binary, after binary, crowded boolean"))
+    cut = stored(cut, "cut")
+    windows, window = _windows(cut.where("crowded"), length), ["gram", "back", "window"]
+    common = stored(windows.groupBy(window).agg(F.count("*").alias("n")).where("n > 1").select(window), "windows")
+    counted = join_back(windows, common, window, "inner").groupBy("gram", "content").agg(
+        F.max("back").cast("long").alias("left"), (length - F.min("back")).cast("long").alias("right"))
+    reach = (cut.where("not crowded").drop("crowded").repartition("gram").sortWithinPartitions("gram", "content")
              .mapInArrow(_compare_stretches(length), "gram long, content long, left long, right long"))
     whole = contents.where("n > 1").select("gram", "content", F.lit(1 << 40).alias("left"), F.lit(1 << 40).alias("right"))
-    reaches = stored(whole.union(reach).groupBy("gram", "content").agg(F.max("left").alias("left"),
+    reaches = stored(whole.union(reach).union(counted).groupBy("gram", "content").agg(F.max("left").alias("left"),
                                                                        F.max("right").alias("right")), "reaches")
     spans = (join_back(shared, reaches, ["gram", "content"], "inner")
              .select("text_key", F.struct(F.greatest("first", F.col("anchor") - F.col("left")).alias("first"),
