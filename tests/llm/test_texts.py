@@ -90,7 +90,7 @@ def test_stretches_of_a_widely_quoted_passage_never_meet_in_one_task(spark, monk
     rng = np.random.default_rng(7)
     quoted = [rng.bytes(n).hex() for n in (60, 30)]  # one longer than a window, one shorter
     texts = [rng.bytes(50).hex() + quoted[i % 2] + rng.bytes(50).hex() for i in range(400)]
-    sort = repeated_text._compare_stretches(100)
+    sort = repeated_text._compare_stretches(100, 16)
 
     def small_groups_only(batches):
         batches = list(batches)
@@ -98,7 +98,7 @@ def test_stretches_of_a_widely_quoted_passage_never_meet_in_one_task(spark, monk
         assert max(map(grams.count, set(grams)), default=0) <= 50
         yield from sort(iter(batches))
 
-    monkeypatch.setattr(repeated_text, "_compare_stretches", lambda length: small_groups_only)
+    monkeypatch.setattr(repeated_text, "_compare_stretches", lambda length, gram: small_groups_only)
     rows = repeated_text.without_repeated_text(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
                                                length=100, gram=16, most_sorted=50).collect()
     assert len(rows) == 400
@@ -118,6 +118,17 @@ def test_deep_shallow_order_sorts_and_measures():
         assert n == (len(os.path.commonprefix([a, b])) if g == h else -1)
 
 
+def test_sort_after_the_anchor_splits_groups_before_the_trie(monkeypatch):
+    rng = np.random.default_rng(8)
+    sizes, trie = [], repeated_text.blind_trie_order
+    monkeypatch.setattr(repeated_text, "blind_trie_order", lambda strings, members, skip: (
+        sizes.append(len(members)), trie(strings, members, skip))[1])
+    anchor, shared = rng.bytes(96), rng.bytes(80)
+    after = [anchor + (shared if i < 2 else b"") + rng.bytes(100) for i in range(200)]
+    left, right = repeated_text.shared_windows([rng.bytes(20) for _ in after], after, np.zeros(200, int), 150, 96)
+    assert max(sizes) == 2 and right.tolist() == [150] * 2 + [0] * 198 and not left.any()
+
+
 def test_benchmark_windows_in_one_or_many_blocks(spark, docs, empty):
     text = docs.where("doc_id = 0").first().text.split()
     items = spark.createDataFrame([(1, " ".join(text[5:30])), (2, "ünïcode TEXT"), (3, None), (None, "never seen"),

@@ -189,9 +189,13 @@ def blind_trie_order(strings: list[bytes], members: list[int], skip: int) -> tup
     return order, common
 
 
-def deep_shallow_order(strings: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort ``strings`` within ascending ``groups``; also each one's common length with the one before (-1: new group)."""
-    head = np.frombuffer(b"".join(s[:SHALLOW].ljust(SHALLOW, b"\0") for s in strings), ">u8").reshape(len(strings), -1)
+def deep_shallow_order(strings: list[bytes], groups: np.ndarray, skip: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Sort ``strings`` within ascending ``groups``; also each one's common length with the one before (-1: new group).
+
+    The first ``skip`` bytes are the same throughout a group.
+    """
+    head = np.frombuffer(b"".join(s[skip:skip + SHALLOW].ljust(SHALLOW, b"\0") for s in strings),
+                         ">u8").reshape(len(strings), -1)
     order, block = np.arange(len(strings)), groups
     for column in range(head.shape[1]):  # each pass splits the blocks that still agree by their next eight bytes
         word = head[order, column]
@@ -211,14 +215,14 @@ def deep_shallow_order(strings: list[bytes], groups: np.ndarray) -> tuple[np.nda
 
 
 def shared_windows(before: list[bytes], after: list[bytes], groups: np.ndarray,
-                   length: int) -> tuple[np.ndarray, np.ndarray]:
+                   length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """How far windows shared with another member of its group reach before and after each anchor (0, 0: none).
 
-    ``before`` is reversed; ``after`` begins with the anchor itself.
+    ``before`` is reversed; ``after`` begins with the anchor itself, ``gram`` bytes that a group has in common.
     """
     sides = []
-    for strings in (before, after):
-        order, common = deep_shallow_order(strings, groups)
+    for strings, skip in ((before, 0), (after, gram)):
+        order, common = deep_shallow_order(strings, groups, skip)
         most = np.zeros(len(order), np.int64)
         most[order] = np.maximum(common, np.append(common[1:], -1))
         sides.append((order, common, most))
@@ -242,7 +246,7 @@ def shared_windows(before: list[bytes], after: list[bytes], groups: np.ndarray,
     return left, right
 
 
-def _compare_stretches(length: int, rows: int = 20_000):
+def _compare_stretches(length: int, gram: int, rows: int = 20_000):
     """Reads ``gram, content, before, after`` sorted by gram and yields the reach of shared windows."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -250,7 +254,8 @@ def _compare_stretches(length: int, rows: int = 20_000):
         def judge(table: pa.Table) -> pa.RecordBatch:
             grams = table["gram"].to_numpy()
             groups = np.cumsum(np.append(False, grams[1:] != grams[:-1]))
-            left, right = shared_windows(table["before"].to_pylist(), table["after"].to_pylist(), groups, length)
+            left, right = shared_windows(table["before"].to_pylist(), table["after"].to_pylist(), groups, length,
+                                         gram)
             hit = np.flatnonzero(right)
             return pa.RecordBatch.from_arrays(
                 [pa.array(grams[hit]), pa.array(table["content"].to_numpy()[hit]), pa.array(left[hit]),
@@ -347,7 +352,7 @@ def without_repeated_text(docs: DataFrame, length: int = 400, gram: int = GRAM,
     counted = join_back(windows, common, window, "inner").groupBy("gram", "content").agg(
         F.max("back").cast("long").alias("left"), (length - F.min("back")).cast("long").alias("right"))
     reach = (cut.where("not crowded").drop("crowded").repartition("gram").sortWithinPartitions("gram", "content")
-             .mapInArrow(_compare_stretches(length), "gram long, content long, left long, right long"))
+             .mapInArrow(_compare_stretches(length, gram), "gram long, content long, left long, right long"))
     whole = contents.where("n > 1").select("gram", "content", F.lit(1 << 40).alias("left"), F.lit(1 << 40).alias("right"))
     reaches = stored(whole.union(reach).union(counted).groupBy("gram", "content").agg(F.max("left").alias("left"),
                                                                        F.max("right").alias("right")), "reaches")
