@@ -204,7 +204,8 @@ def test_forward_pass_sums_all_segmentations():
         return 1.0 if not rest else sum(probability[number[rest[:n]], 0] * total(rest[n:])
                                         for n in range(1, len(rest) + 1) if rest[:n] in number)
 
-    words = [b"the", b"station", "über".encode()]
+    words = [b"the", b"station", "über".encode(), b"relationship"]
+    assert b" relationship" in number and len(np.unique(pieces.keys)) == len(pieces.names)
     assert np.allclose(language_id.word_scores(words, pieces, probability)[:, 0],
                        [np.log(total(b" " + w)) for w in words])
 

@@ -25,7 +25,6 @@ from weekcast.session import materialize
 
 UNKNOWN = "und"
 LONGEST_WORD = 32
-LONGEST_PIECE = 12
 FLOOR = 1e-6
 CACHED_WORDS = 300_000
 # ASCII characters other than a-z separate words.
@@ -51,7 +50,9 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         names = {model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())
                  if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-        names = {x for x in names if len(x) <= LONGEST_PIECE and x == x.lower()} | {bytes([b]) for b in range(256)}
+        self.longest = max((len(x) for x in names if len(x) <= LONGEST_WORD + 1 and x == x.lower()
+                            and b" " not in x[1:].translate(WORD_BYTES)), default=1)  # the longest that a word can hold
+        names = {x for x in names if len(x) <= self.longest and x == x.lower()} | {bytes([b]) for b in range(256)}
         self.names = sorted(names)
         keys = np.array([self._key(np.frombuffer(x, np.uint8)[None, :])[0] for x in self.names], np.uint64)
         self.order = np.argsort(keys)
@@ -70,7 +71,7 @@ class Pieces:
         """Piece numbers (-1: none) of ``words[:, start:stop]`` for words of one length, given as rows of bytes."""
         length, found = words.shape[1], {}
         for start in range(length):
-            for stop in range(start + 1, min(length, start + LONGEST_PIECE) + 1):
+            for stop in range(start + 1, min(length, start + self.longest) + 1):
                 keys = self._key(words[:, start:stop])
                 at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
                 numbers = np.where(self.keys[at] == keys, self.order[at], -1)
