@@ -46,7 +46,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take nine tenths of the tokens, trimming the languages and sources that have more than their share."""
+    """Take nine tenths of the tokens, trimming the domains, languages and sources that have more than their share."""
     return without_ids(docs, with_mix(docs, MIX_SHARE, max_epochs=1).where("copies = 0"))
 
 

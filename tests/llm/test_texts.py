@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from weekcast.llm import (decontamination, imatch, language_id, mixing, repeated_text, simhash, token_arrays,
-                          token_counts, url_filter)
+from weekcast.llm import (decontamination, imatch, language_id, mixing, repeated_text, results, simhash,
+                          token_arrays, token_counts, url_filter)
 
 SCHEMA = "doc_id long, text string, fingerprint int, component_id int"
 WORDS = [f"w{i}" for i in range(60)]
@@ -259,3 +259,11 @@ def test_mix_gives_shortages_to_siblings_first(spark, empty):
     assert len(mixed) == 901 and taken["small"] == 20
     assert all(abs(taken[s] - (4505 - 20) / 4) <= 10 for s in (None, "s0", "s1", "s2"))
     assert mixing.mix(empty.withColumn("n", F.lit(1)), ["text"], "n").count() == 0
+
+
+def test_domains_share_the_mix_by_their_weights(spark):
+    rows = [(i, "the same few words", "en", f"src{i % 4}") for i in range(400)] + [(400, "the same few words", "en", None)]
+    sized = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    taken = {r.domain: r.n for r in results.with_mix(sized, 0.5, 1).groupBy("domain").agg(F.sum("copies").alias("n")).collect()}
+    assert taken["other"] == 1
+    assert all(abs(taken[d] - n) <= 1 for d, n in {"web": 80, "books": 60, "news": 40, "reference": 20}.items())

@@ -90,21 +90,27 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MIX_LEVELS = ["domain", "lang", "source"]
+# Domains by the last digit of a source's name; sources without one are in "other".
+DOMAINS = ["web", "books", "news", "reference"]
+# Target weights of the domains. Languages and sources within one are weighted by the square root of their tokens.
+MIX_WEIGHTS = {("web",): 4, ("books",): 3, ("news",): 2, ("reference",): 1, ("other",): 1}
 
 
 def with_mix(docs: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """How often each document enters a mix by domain, language and source.
 
-    A source's domain is its name without the number at its end.
+    The domains share the budget by ``MIX_WEIGHTS``; what one cannot fill goes to the others.
     """
+    digit = F.regexp_extract("source", r"([0-9])$", 1)
+    domain = F.coalesce(F.get(F.array(*map(F.lit, DOMAINS)), digit.try_cast("int") % len(DOMAINS)), F.lit("other"))
     sized = materialize(docs.select(
-        "doc_id", F.regexp_replace("source", r"\d+$", "").alias("domain"), "lang", "source",
+        "doc_id", domain.alias("domain"), "lang", "source",
         mixing.token_length(F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("n_tokens")))
-    return mixing.mix(sized, MIX_LEVELS, "n_tokens", budget_share=budget_share, max_epochs=max_epochs)
+    return mixing.mix(sized, MIX_LEVELS, "n_tokens", MIX_WEIGHTS, budget_share=budget_share, max_epochs=max_epochs)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copies of each document in a mix as large as the corpus that favours small languages and sources."""
+    """Copies of each document in a mix as large as the corpus with weighted domains, which favours small languages and sources."""
     return with_mix(table(spark, data_dir, "documents"), budget_share=1.0, max_epochs=4)
 
 
