@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm import (decontamination, language_id, mixing, repeated_text, simhash, token_arrays, token_counts,
-                          url_filter, warc)
+                          url_filter, vector_codes, warc)
 from weekcast.llm.common import table
+from weekcast.operators.joins import join_back
 from weekcast.session import materialize, run_dir
 
 
@@ -119,3 +120,15 @@ def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = repeated_text.without_repeated_text(table(spark, data_dir, "documents"), length=400)
     return kept.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
                        "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code of 16 bytes, how far the code is off, and how far those of its label are off together."""
+    codes = vector_codes.compress(table(spark, data_dir, "embeddings"), run_dir(spark, "vector-codes"))
+    if codes is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    rows = materialize(codes.rows.select("row.vec_id", F.coalesce(F.col("row.label").cast("string"), F.lit("none")).alias(
+        "label"), F.lower(F.hex("code")).alias("code"), "error"))
+    by_label = rows.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_back(rows, by_label, ["label"]).select(
+        "vec_id", "code", "error", "label_error", F.lit(codes.digest()).alias("codebooks_sha256"))
