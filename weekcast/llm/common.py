@@ -49,6 +49,13 @@ def without_ids(docs: DataFrame, ids: DataFrame, broadcast_rows: int = 1_000_000
         docs.columns)
 
 
+def with_ids(docs: DataFrame, ids: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, where null counts as an id; else as :func:`without_ids`."""
+    wanted = materialize(ids.select(F.col("doc_id").alias("wanted")).distinct())
+    return docs.join(F.broadcast(wanted) if wanted.count() <= broadcast_rows else wanted,
+                     F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Group the nodes of ``links(a, b)`` into components: one row ``(node, root)`` per linked node.
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import (decontamination, language_id, mixing, repeated_text, simhash, token_arrays, token_counts,
-                          url_filter, vector_codes, warc)
+from weekcast.llm import (decontamination, language_id, mixing, repeated_text, shingle_join, simhash, token_arrays,
+                          token_counts, url_filter, vector_codes, warc)
 from weekcast.llm.common import table
 from weekcast.operators.joins import join_back
 from weekcast.session import materialize, run_dir
@@ -132,3 +132,8 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     by_label = rows.groupBy("label").agg(F.sum("error").alias("label_error"))
     return join_back(rows, by_label, ["label"]).select(
         "vec_id", "code", "error", "label_error", F.lit(codes.digest()).alias("codebooks_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with four fifths of their 5-word shingles in common, directly or through others."""
+    return shingle_join.similar_documents(table(spark, data_dir, "documents"), width=5, percent=80)
