@@ -6,16 +6,16 @@ Documents with equal shingle sets are one node.  Three steps narrow the search,
    other.  In any fixed order of shingles they therefore share some of their first
    ones.  Every set shows the first third of its shingles; one that has too few of them in
    common with all other sets together has no partner.
-2. Meeting.  The remaining sets meet at the first fifth of their shingles, frequent
-   shingles last, so that a passage that many documents quote brings few together.
+2. Meeting.  The remaining sets meet at the first third of their shingles, too, but with frequent
+   ones last, so that a passage that many documents quote brings few together.
    Shingles at which the same sets meet count as one.
 3. Comparing.  The sets that meet are arranged in a signature tree.  A node has
    the OR of its sets' token bitmaps, and the range of their sizes.  Two nodes are
    followed down only if the overlap that these allow is enough for a link; pairs of sets
    that are left are compared exactly.
 
-Each set first visits only its largest meeting.  Later, sets that are
-connected already no longer need to be compared.
+Each set first visits only the meeting that most of its shingles lead to.  After
+that, only sets that still have enough in common with unconnected ones are compared.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.llm.common import bounded_batches, connected_components, with_ids
@@ -98,9 +98,14 @@ def _needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return (size * percent + 99) // 100
 
 
-def _extra(size: int) -> int:
-    """Shingles shown in the screening beyond those that guarantee one in common."""
-    return size // EXTRA
+def _shown(size: int, percent: int) -> int:
+    """How many first shingles a set shows: as many as guarantee :func:`_least_common` with any linked set."""
+    return size - _needed(size, percent) + 1 + size // EXTRA
+
+
+def _least_common(size: str, percent: int) -> Column:
+    """The fewest shown shingles in common with a linked set, which can be smaller and then shows fewer."""
+    return 1 + F.floor(F.ceil(F.col(size) * percent / 100) / EXTRA)
 
 
 def _in_slices(of, width: int):
@@ -126,7 +131,7 @@ def summaries(docs: DataFrame, width: int) -> DataFrame:
 def _first_shingles(percent: int):
     def of(batch: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
         sets = [s for s in sets if len(s)]
-        shown = [s[:len(s) - _needed(len(s), percent) + 1 + _extra(len(s))] for s in sets]
+        shown = [s[:_shown(len(s), percent)] for s in sets]
         return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([NONE, *shown]).view(np.int64)),
              pa.array(np.repeat(np.array([set_id(s) for s in sets], np.int64), [len(x) for x in shown]))], ["shingle", "node"])
@@ -159,9 +164,7 @@ def possible_partners(docs: DataFrame, known: DataFrame, width: int, percent: in
     common = (rows.repartition("shingle").sortWithinPartitions("shingle", "node")
               .mapInArrow(_in_common, "node long").groupBy("node").agg(F.count("*").alias("common")))
     nodes = known.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    # A partner can be smaller and then shows fewer shingles.
-    smallest = F.ceil(F.col("size") * percent / 100)
-    return nodes.join(common, "node").where(F.col("common") > F.floor(smallest / EXTRA)).select("node", "doc_id")
+    return nodes.join(common, "node").where(F.col("common") >= _least_common("size", percent)).select("node", "doc_id")
 
 
 def _whole_sets(batch: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -210,7 +213,7 @@ def _meeting_points(classes: np.ndarray, percent: int):
         for batch in bounded_batches(batches, "shingles"):
             for node, data in zip(batch.column("node").to_pylist(), batch.column("shingles").to_pylist()):
                 s = np.frombuffer(data, np.uint64)
-                first = s[np.argsort(classes[s % SLOTS], kind="stable")[:len(s) - _needed(len(s), percent) + 1]]
+                first = s[np.argsort(classes[s % SLOTS], kind="stable")[:_shown(len(s), percent)]]
                 yield pa.RecordBatch.from_arrays([pa.array(first.view(np.int64)), pa.array(np.full(len(first), node)),
                                                   pa.array(np.full(len(first), len(s)))], ["shingle", "node", "size"])
 
@@ -218,12 +221,37 @@ def _meeting_points(classes: np.ndarray, percent: int):
 
 
 def meetings(sets: DataFrame, percent: int) -> DataFrame:
-    """``meeting, node, members, total``: where sets meet; ``total`` adds up their sizes."""
+    """``meeting, node, size, members, total, points``: where sets meet.
+
+    ``total`` adds up the sizes of a meeting's sets, and ``points`` counts the shingles at which the same sets meet.
+    """
     points = materialize(sets.mapInArrow(_meeting_points(frequency_classes(sets), percent), "shingle long, node long, size long"))
     shared = points.groupBy("shingle").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"),
                                            F.sum("size").alias("total")).where("members > 1")
-    different = shared.groupBy("members", "who", "total").agg(F.min("shingle").alias("shingle"))
-    return materialize(points.join(different, "shingle").select(F.col("shingle").alias("meeting"), "node", "members", "total"))
+    different = shared.groupBy("members", "who", "total").agg(F.min("shingle").alias("shingle"), F.count("*").alias("points"))
+    return materialize(points.join(different, "shingle").select(
+        F.col("shingle").alias("meeting"), "node", "size", "members", "total", "points"))
+
+
+def undecided(visits: DataFrame, percent: int) -> DataFrame:
+    """The visits at which a set meets some with another ``label``, if they are enough for a link to one of these."""
+    labels = visits.groupBy("meeting").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
+    met = visits.join(labels, "meeting", "left_semi")
+    able = met.groupBy("node").agg(F.sum("points").alias("common"), F.first("size").alias("size")).where(
+        F.col("common") >= _least_common("size", percent))
+    return materialize(met.join(able, "node", "left_semi"))
+
+
+def bitmap(shingles: np.ndarray, level: int) -> bytes:
+    """A bit for each shingle, in ``2 ** level`` bytes."""
+    flags = np.zeros(8 << level, bool)
+    flags[shingles % len(flags)] = True
+    return np.packbits(flags).tobytes()
+
+
+def size_level(size: int) -> int:
+    """Logarithm of the bytes in the bitmap of a set: two to four bits a shingle."""
+    return max(3, size.bit_length() - 2)
 
 
 class Tree:
@@ -234,15 +262,8 @@ class Tree:
     label of its sets if they have the same one, else -1.
     """
 
-    def __init__(self, sets: list[np.ndarray], labels: np.ndarray):
-        size = np.array([len(s) for s in sets])
-        width = max(64, 1 << int(2 * size.max() - 1).bit_length())
-        flags = np.zeros((len(sets), width // 8), np.uint8)
-        for i, s in enumerate(sets):
-            one = np.zeros(width, bool)
-            one[s % width] = True
-            flags[i] = np.packbits(one)
-        bits = flags.view(np.uint64)
+    def __init__(self, bitmaps: list[bytes], size: np.ndarray, labels: np.ndarray):
+        bits = np.frombuffer(b"".join(bitmaps), np.uint64).reshape(len(bitmaps), -1)
         self.levels = [(bits, size, size, size - np.bitwise_count(bits).sum(axis=1), labels)]
         while len(self.levels[-1][0]) > FAN_OUT:
             bits, low, high, hidden, label = self.levels[-1]
@@ -306,46 +327,94 @@ def set_links(sets: list[np.ndarray], labels: list[int], percent: int) -> list[t
     for i in range(1, len(sets)):  # neighbours are often copies, which settles most of a large group
         compare(i - 1, i)
     if len(sets) > 2:
-        for i, j in zip(*(x.tolist() for x in Tree(sets, np.array([top(i) for i in range(len(sets))])).pairs(percent))):
+        size = np.array([len(s) for s in sets])
+        tree = Tree([bitmap(s, size_level(int(size.max()))) for s in sets], size, np.array([top(i) for i in range(len(sets))]))
+        for i, j in zip(*(x.tolist() for x in tree.pairs(percent))):
             compare(i, j)
     return found
 
 
-def _compared(percent: int):
-    """Links of each group of rows; groups follow each other."""
+def _grouped(batches: Iterator[pa.RecordBatch], data: str, keys: int) -> Iterator[list[list]]:
+    """Rows without their first ``keys`` columns, one list for each run of equal keys."""
+    last, rows = None, []
+    for batch in bounded_batches(batches, data):
+        for row in zip(*(x.to_pylist() for x in batch.columns)):
+            if row[:keys] != last:
+                if len(rows) > 1:
+                    yield rows
+                last, rows = row[:keys], []
+            rows.append(row[keys:])
+    if len(rows) > 1:
+        yield rows
+
+
+def _pair_batch(a: list[int], b: list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def in_parts(visits: DataFrame, most_sets: int = MOST_SETS) -> DataFrame:
+    """Add ``part``: a large meeting is cut into parts, and every pair of parts is compared in a group of its own."""
+    parts = F.ceil(F.greatest(F.col("members") / most_sets, F.col("total") / MOST_SHINGLES)).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    pairs = F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
+                                  lambda x: F.least(x, own) * F.col("parts") + F.greatest(x, own)))
+    return visits.withColumn("parts", parts).select("meeting", pairs.alias("part"), "node", "label")
+
+
+def close_links(visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect the linked sets of each meeting; whole sets travel, so visits should be few."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, rows = None, []
+        for rows in _grouped(batches, "shingles", 2):
+            found = set_links([np.frombuffer(x[2], np.uint64) for x in rows], [x[1] for x in rows], percent)
+            yield _pair_batch([rows[i][0] for i, _ in found], [rows[j][0] for _, j in found])
 
-        def links() -> pa.RecordBatch:
-            sets = [np.frombuffer(x[2], np.uint64) for x in rows]
-            found = set_links(sets, [x[1] for x in rows], percent) if len(rows) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([rows[i][0] for i, _ in found], pa.int64()),
-                                               pa.array([rows[j][0] for _, j in found], pa.int64())], ["a", "b"])
+    return (in_parts(visits).join(sets, "node").select("meeting", "part", "node", "label", "shingles")
+            .repartition("meeting", "part").sortWithinPartitions("meeting", "part").mapInArrow(of, "a long, b long"))
 
+
+def _bitmaps(percent: int):
+    """Each set's bitmap, and a smaller one if it can link to sets that have smaller ones."""
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "shingles"):
-            for meeting, part, *row in zip(*(batch.column(i).to_pylist() for i in range(5))):
-                if (meeting, part) != group:
-                    yield links()
-                    group, rows = (meeting, part), []
-                rows.append(row)
-        yield links()
+            rows = []
+            for node, data in zip(batch.column("node").to_pylist(), batch.column("shingles").to_pylist()):
+                s = np.frombuffer(data, np.uint64)
+                for level in range(size_level(_needed(len(s), percent)), size_level(len(s)) + 1):
+                    rows.append((node, level, len(s), bitmap(s, level)))
+            node, level, size, bits = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(level, pa.int32()),
+                                              pa.array(size, pa.int64()), pa.array(bits, pa.binary())],
+                                             ["node", "level", "size", "bits"])
 
     return of
 
 
-def compared(visits: DataFrame, sets: DataFrame, percent: int, most_sets: int = MOST_SETS) -> DataFrame:
-    """Links ``(a, b)`` that connect the linked sets of each meeting in ``visits(meeting, node, label, members, total)``.
+def other_links(visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links ``(a, b)`` between sets of different labels that meet.
 
-    A large meeting is cut into parts, and every pair of parts is compared in a group of its own.
+    Bitmaps travel to the meetings; whole sets only to the pairs that signature trees leave.
     """
-    parts = F.ceil(F.greatest(F.col("members") / most_sets, F.col("total") / MOST_SHINGLES)).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    pairs = F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
-                                  lambda x: F.least(x, own) * F.col("parts") + F.greatest(x, own)))
-    return (visits.withColumn("parts", parts).select("meeting", pairs.alias("part"), "label", "node")
-            .join(sets, "node").select("meeting", "part", "node", "label", "shingles")
-            .repartition("meeting", "part").sortWithinPartitions("meeting", "part")
-            .mapInArrow(_compared(percent), "a long, b long"))
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _grouped(batches, "bits", 3):
+            rows.sort(key=lambda x: (x[1], x[2]))
+            label: dict[int, int] = {}
+            a, b = Tree([x[3] for x in rows], np.array([x[2] for x in rows]),
+                        np.array([label.setdefault(x[1], len(label)) for x in rows])).pairs(percent)
+            node = np.array([x[0] for x in rows])
+            yield _pair_batch(np.minimum(node[a], node[b]), np.maximum(node[a], node[b]))
+
+    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, x, y = (c.to_pylist() for c in batch.columns)
+            linked = [i for i in range(len(a)) if similar(np.frombuffer(x[i], np.uint64), np.frombuffer(y[i], np.uint64), percent)]
+            yield _pair_batch([a[i] for i in linked], [b[i] for i in linked])
+
+    bits = sets.mapInArrow(_bitmaps(percent), "node long, level int, size long, bits binary")
+    pairs = (in_parts(visits).join(bits, "node").select("meeting", "part", "level", "node", "label", "size", "bits")
+             .repartition("meeting", "part", "level").sortWithinPartitions("meeting", "part", "level")
+             .mapInArrow(of, "a long, b long").distinct())
+    x, y = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
+    return pairs.join(x, "a").join(y, "b").select("a", "b", "set_a", "set_b").mapInArrow(exact, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -365,12 +434,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sets = materialize(texts.select("text").mapInArrow(_in_slices(_whole_sets, width), "node long, shingles binary")
                        .join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"]))
     visits = meetings(sets, percent)
-    largest = visits.groupBy("node").agg(F.max(F.struct("members", "meeting", "total")).alias("m")).select(
-        "node", "m.*", F.col("node").alias("label"))
-    links = materialize(compared(largest, sets, percent))
+    # Most links show where most of a set's shingles lead, or where most sets meet.
+    first = visits.groupBy("node").agg(*[F.max(F.struct(F.col(x).alias("most"), "meeting", "members", "total")).alias(x)
+                                         for x in ("points", "members")])
+    first = first.select("node", F.col("node").alias("label"), F.explode(F.array_distinct(F.array(*[
+        F.struct(f"{x}.meeting", f"{x}.members", f"{x}.total") for x in ("points", "members")]))).alias("m"))
+    links = materialize(close_links(first.select("node", "label", "m.*"), sets, percent))
     labelled = visits.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("root", "node"))
-    mixed_ones = labelled.groupBy("meeting").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
-    links = links.union(compared(labelled.join(mixed_ones, "meeting", "left_semi"), sets, percent))
+    links = links.union(other_links(undecided(labelled, percent), sets, percent))
     # A component's root has no row of its own among the components.
     rooted = nodes.groupBy("node").agg(F.min("doc_id").alias("smallest")).join(
         connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
