@@ -250,8 +250,8 @@ def bitmap(shingles: np.ndarray, level: int) -> bytes:
 
 
 def size_level(size: int) -> int:
-    """Logarithm of the bytes in the bitmap of a set: two to four bits a shingle."""
-    return max(3, size.bit_length() - 2)
+    """Logarithm of the bytes in the bitmap of a set: four to eight bits a shingle."""
+    return max(3, size.bit_length() - 1)
 
 
 class Tree:
@@ -309,28 +309,40 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 def set_links(sets: list[np.ndarray], labels: list[int], percent: int) -> list[tuple[int, int]]:
     """Links between sets, leaving out those between sets that equal labels or earlier links connect."""
     order = sorted(range(len(sets)), key=lambda i: (len(sets[i]).bit_length(), sets[i][0]))
-    sets, group = [sets[i] for i in order], {}
-    above = [group.setdefault(labels[i], k) for k, i in enumerate(order)]
+    sets, first = [sets[i] for i in order], {}
+    size = np.array([len(s) for s in sets])
+    label = np.array([first.setdefault(labels[i], k) for k, i in enumerate(order)])
     found = []
 
-    def top(i: int) -> int:
-        while above[i] != i:
-            above[i] = i = above[above[i]]
-        return i
-
-    def compare(i: int, j: int) -> None:
-        x, y = top(i), top(j)
-        if x != y and similar(sets[i], sets[j], percent):
-            above[max(x, y)] = min(x, y)
-            found.append((order[i], order[j]))
+    def link(i: int, others: np.ndarray) -> None:
+        for j in others.tolist():
+            if label[i] != label[j]:
+                label[label == max(label[i], label[j])] = min(label[i], label[j])
+                found.append((order[i], order[j]))
 
     for i in range(1, len(sets)):  # neighbours are often copies, which settles most of a large group
-        compare(i - 1, i)
-    if len(sets) > 2:
-        size = np.array([len(s) for s in sets])
-        tree = Tree([bitmap(s, size_level(int(size.max()))) for s in sets], size, np.array([top(i) for i in range(len(sets))]))
-        for i, j in zip(*(x.tolist() for x in tree.pairs(percent))):
-            compare(i, j)
+        if similar(sets[i - 1], sets[i], percent):
+            link(i - 1, np.array([i]))
+    if len(sets) == 2:
+        return found
+    tree = Tree([bitmap(s, size_level(int(size.max()))) for s in sets], size, label)
+    a, b = tree.pairs(percent)
+    if len(a):
+        order_a = np.argsort(a, kind="stable")
+        a, b = a[order_a], b[order_a]
+        # Numbers for the shingles of this group, so that a set's overlap with all others takes one pass.
+        number = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        starts = np.concatenate([[0], np.cumsum(size)])
+        within = np.zeros(int(number.max()) + 1, bool)
+        rows, at = np.unique(a, return_index=True)
+        for i, others in zip(rows.tolist(), np.split(b, at[1:])):
+            others = others[label[others] != label[i]]
+            if len(others):
+                own = number[starts[i]:starts[i + 1]]
+                within[own] = True
+                shared = np.add.reduceat(within[number], starts[:-1], dtype=np.int64)[others]
+                within[own] = False
+                link(i, others[100 * shared >= percent * (size[i] + size[others] - shared)])
     return found
 
 
