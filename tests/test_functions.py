@@ -7,11 +7,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import table
 from weekcast.config import STANDARD
 from weekcast.functions.dates import parse_day, week_of
 from weekcast.functions.prices import parse_price
 from weekcast.functions.ratios import safe_ratio
 from weekcast.functions.text import category_path
+from weekcast.operators.quality import sales_quality
 
 
 def test_week_bucket_floors_around_the_anchor(spark):
@@ -74,3 +76,10 @@ def test_week_bucket_of_dates_after_anchor_are_negative(spark):
     df = spark.createDataFrame([(dt.date(2018, 3, 19),), (dt.date(2018, 3, 24),)], "d date")
     got = [r.w for r in df.select(week_of("d", STANDARD.anchor).alias("w")).collect()]
     assert got == [-1, -2]
+
+
+def test_quality_report_fails_on_a_bad_list_price_beside_a_missing_paid_price(spark):
+    # Made-up sale with a deliberately broken list price.
+    sales = table(spark, "goodsale", [("20180301", "g", "s", 1, None, "12x")])
+    with pytest.raises(Exception, match="invalid price"):
+        sales_quality(sales, table(spark, "goods_sku_relation", []), STANDARD.anchor).collect()

@@ -90,3 +90,17 @@ def test_block_ranks_are_exact_whatever_the_blocks(spark):
         got = {r.sku_id: r.path_rank for r in peers.path_ranks(df, blocks=blocks).collect()}
         for i, v in enumerate(vals):
             assert got[f"s{i}"] == (None if v is None else expected(v)), (blocks, i)
+
+
+def test_ranks_of_a_path_with_mostly_zero_sales_use_many_tasks(spark):
+    # Made-up path: nine SKUs in ten sold nothing.
+    df = spark.range(3000).selectExpr("'score' AS frame", "concat('s', id) AS sku_id", "'p' AS category_path", "1 AS win",
+                                      "if(id % 10 < 9, 0.0D, double(id)) AS sales_win")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ranked = peers.path_ranks(df, max_bytes=0, members_per_task=50)
+        zeros = ranked.where("sales_win = 0").groupBy(F.spark_partition_id().alias("task"), "path_rank").count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert {r.path_rank for r in zeros} == {(2700 + 1) / 2}
+    assert len(zeros) >= 6 and sum(r["count"] for r in zeros) == 2700

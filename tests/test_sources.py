@@ -14,6 +14,7 @@ from weekcast.config import STANDARD
 from weekcast.operators.staging import stage_sales
 from weekcast.plans import results as R
 from weekcast.sources.forecast_file import read_forecast, read_forecast_lines, write_forecast_text
+from weekcast.sources.staging import write_staged
 from weekcast.sources.tables import read_table
 
 
@@ -101,3 +102,17 @@ def test_invalid_date_fails_staging(spark):
     bad = table(spark, "goodsale", [("20180230", "g", "s", 1, "1", "1")])
     with pytest.raises(Exception, match="20180230"):
         stage_sales(bad, STANDARD.anchor).collect()
+
+
+def test_shuffled_rows_make_few_files_a_week(spark, scratch_dir):
+    # Made-up staged rows: 12 weeks and a NULL one, spread over 30 tasks.
+    rows = spark.range(6000).selectExpr("id AS v", "if(id % 13 = 12, NULL, int(id % 13)) AS own_week").repartition(30)
+    write_staged(rows, f"{scratch_dir}/once", "own_week")
+    write_staged(rows, f"{scratch_dir}/more", "own_week", rows_per_file=100)
+    for name, most in (("once", 1), ("more", 5)):
+        files = {}
+        for folder, _, found in os.walk(f"{scratch_dir}/{name}"):
+            if "own_week=" in folder:
+                files[folder] = sum(f.endswith(".parquet") for f in found)
+        assert len(files) == 13 and max(files.values()) <= most
+        assert_same_rows(spark.read.parquet(f"{scratch_dir}/{name}").select("v", "own_week").collect(), rows.collect())

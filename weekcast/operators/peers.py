@@ -11,7 +11,7 @@ are used, chosen by how large a group can get:
   partially before its shuffle, so a key holding a large share of all SKUs
   never lands on one task; the join-back side has one row per key and is
   broadcast only after its size is measured (:func:`join_back`), else joined
-  by a shuffle join whose skewed partitions adaptive execution can split.
+  by a shuffle join that spreads the members of a hot key over many tasks.
 
 Ranks within a path use a value histogram ``(frame, win, path, value, n)``
 instead of sorting SKUs; equal values collapse, ties get the mean of the
@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions import sqltext as sql
-from weekcast.operators.joins import join_back, row_width
+from weekcast.operators.joins import DEFAULT_BROADCAST_BYTES, MEMBERS_PER_TASK, join_back, row_width
+from weekcast.session import materialize
 
 # Peer keys: feature prefix -> grouping column.
 PEER_KEYS = {"goods": "goods_id", "cat1": "cat_level1_id", "path": "category_path", "brand": "brand_id"}
@@ -69,8 +70,8 @@ def add_key_totals(frames: DataFrame, prefix: str, n_windows: int, with_mean: bo
         aggs.append(F.expr(f"coalesce(sum(`sales_win_{i}`), 0.0D) AS `{prefix}_sales_total_{i}`"))
         if with_mean:
             aggs.append(F.expr(f"avg(`sales_win_{i}`) AS `{prefix}_sales_mean_{i}`"))
-    stats = frames.where(F.col(key).isNotNull()).groupBy("frame", key).agg(*aggs)
-    return join_back(frames, stats, ["frame", key], "left", rows=groups)
+    stats = frames.where(F.col(key).isNotNull()).groupBy("frame", key).agg(*aggs, F.count(F.lit(1)).alias("_members"))
+    return join_back(frames, stats, ["frame", key], "left", rows=groups, count="_members")
 
 
 def add_shares(frames: DataFrame, prefixes: Sequence[str], n_windows: int) -> DataFrame:
@@ -109,7 +110,8 @@ def by_window(frames: DataFrame, fields: Sequence[str], n_windows: int,
 
 
 def path_ranks(long: DataFrame, value: str = "sales_win", group: str = "category_path",
-               part: Sequence[str] = ("frame", "win"), blocks: int = 64, accuracy: int = 1000) -> DataFrame:
+               part: Sequence[str] = ("frame", "win"), blocks: int = 64, accuracy: int = 1000,
+               max_bytes: int = DEFAULT_BROADCAST_BYTES, members_per_task: int = MEMBERS_PER_TASK) -> DataFrame:
     """Average rank of ``value`` among the non-NULL values of its group; NULL for a NULL value.
 
     Exact, and safe for a group holding a large share of all members:
@@ -128,10 +130,14 @@ def path_ranks(long: DataFrame, value: str = "sales_win", group: str = "category
     balance the work: any cut points give the same exact ranks, because
     equal values always fall in the same block.  Values are compared exactly
     as computed.
+
+    Histogram and ranks are each computed once and kept.  Ranks of more than
+    ``max_bytes`` go back to the members by a join that gives no task more than
+    ``members_per_task`` members of one value, such as the many SKUs without sales.
     """
     keys = [*part, group]
     v = F.col(value)
-    hist = long.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    hist = materialize(long.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n")))
     if blocks > 1:
         fractions = [k / blocks for k in range(1, blocks)]
         cuts = hist.groupBy(*keys).agg(F.percentile_approx(value, fractions, accuracy).alias("cuts"))
@@ -147,11 +153,11 @@ def path_ranks(long: DataFrame, value: str = "sales_win", group: str = "category
     offsets = totals.select(*keys, "block", F.coalesce(F.sum("block_n").over(earlier), F.lit(0)).alias("offset"))
     within = Window.partitionBy(*keys, "block").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     bound = None if n_groups is None else n_groups * blocks
-    ranked = (join_back(blocked, offsets, [*keys, "block"], "inner", rows=bound)
-              .select(*keys, value,
-                      (F.col("offset") + F.sum("n").over(within) - F.col("n") + (F.col("n") + 1) / F.lit(2.0))
-                      .alias("path_rank")))
-    return join_back(long, ranked, [*keys, value], "left")
+    ranked = materialize(join_back(blocked, offsets, [*keys, "block"], "inner", rows=bound)
+                         .select(*keys, value, "n",
+                                 (F.col("offset") + F.sum("n").over(within) - F.col("n") + (F.col("n") + 1) / F.lit(2.0))
+                                 .alias("path_rank")))
+    return join_back(long, ranked, [*keys, value], "left", max_bytes=max_bytes, count="n", members_per_task=members_per_task)
 
 
 def add_path_ranks(table: DataFrame, frames: DataFrame, n_windows: int) -> DataFrame:

@@ -47,7 +47,8 @@ def sales_quality(sales: DataFrame, relation: DataFrame, anchor: dt.date) -> Dat
         _count_if(F.col("goods_price").isNull()).alias("null_goods_price"),
         _count_if(F.col("orginal_shop_price").isNull()).alias("null_list_price"),
         _count_if(F.col("goods_price").contains(",") | F.col("orginal_shop_price").contains(",")).alias("comma_price"),
-        _count_if(paid > listed).alias("paid_above_list"),
+        # ``greatest`` parses both texts; a plain comparison skips the second one if the first is NULL.
+        _count_if((F.greatest(paid, listed) == paid) & (paid != listed)).alias("paid_above_list"),
         _count_if(day > F.lit(anchor)).alias("after_anchor"))
     names = ["rows", "null_goods_num", "zero_goods_num", "null_goods_price", "null_list_price",
              "comma_price", "paid_above_list", "after_anchor"]
