@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck
 from tests.conftest import tables
+from weekcast.plans import planning
 from weekcast.plans import results as R
 from weekcast.plans import sql
 
@@ -19,7 +20,7 @@ SCALES = ["sf0.01", "odd"]
 @pytest.mark.parametrize("name", sql.names())
 def test_matches_reference_sql(spark, name, scale):
     data_dir = tables(scale)
-    fn = RENAMED.get(name) or getattr(R, name)
+    fn = RENAMED.get(name) or getattr(R, name, None) or getattr(planning, name)
     df = fn(spark, data_dir)
     con = duck(data_dir)
     rel = con.sql(sql.load(name))

@@ -26,8 +26,8 @@ def load(name: str) -> str:
     if text.lstrip().startswith(_BLOCK_MARK):
         blocks = resources.files(__package__).joinpath("_blocks.sql").read_text().strip().rstrip(",")
         body = text.split("\n", 1)[1].lstrip()
-        match = re.match(r"WITH\s+", body, flags=re.IGNORECASE)
+        match = re.search(r"^WITH\s+(RECURSIVE\s+)?", body, flags=re.IGNORECASE | re.MULTILINE)
         if match:
-            return f"WITH {blocks},\n{body[match.end():]}"
+            return f"{body[:match.start()]}{match[0]}{blocks},\n{body[match.end():]}"
         return f"WITH {blocks}\n{body}"
     return text
