@@ -5,10 +5,15 @@ One function per result, each taking ``(spark, data_dir)``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weekcast.config import STANDARD
-from weekcast.operators import assortment, panel
+from weekcast.operators import assortment, lookalikes, panel
+from weekcast.operators.catalog import sku_catalog
+from weekcast.operators.smoother_fit import fit_ratio, sku_series
 from weekcast.operators.staging import stage_all_daily, stage_sales
 from weekcast.sources.tables import read_table
 
@@ -19,6 +24,10 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_sales(read_table(spark, data_dir, "goodsale"), P.anchor)
 
 
+def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sku_catalog(read_table(spark, data_dir, "goods_sku_relation"), read_table(spark, data_dir, "goodsinfo"))
+
+
 def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, rank and class of every SKU sold in the last year."""
     return assortment.abc_classes(_sales(spark, data_dir))
@@ -38,3 +47,21 @@ def launch_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the units of each goods react to its price."""
     return assortment.price_response(_sales(spark, data_dir), read_table(spark, data_dir, "goods_sku_relation"))
+
+
+# SKUs first sold in this span were new then and have five full weeks of sales since.
+FIRST_START, LAST_START = dt.date(2017, 3, 1), dt.date(2018, 2, 10)
+
+
+def new_sku_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five weeks of every spine SKU that never sold, from the starts of similar SKUs."""
+    return lookalikes.new_sku_forecast(read_table(spark, data_dir, "target_skus"), _sales(spark, data_dir),
+                                       _catalog(spark, data_dir), FIRST_START, LAST_START)
+
+
+def smoother_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smoother's most likely variance ratio in each top category."""
+    series = sku_series(panel.weekly_sales(_sales(spark, data_dir)))
+    category = _catalog(spark, data_dir).select("sku_id", "cat_level1_id")
+    fitted = fit_ratio(series.join(category, "sku_id", "left"), "cat_level1_id")
+    return fitted.select("cat_level1_id", F.col("members").alias("skus"), "ratio", "gain")
