@@ -9,9 +9,12 @@ import pytest
 
 from tests.compare import assert_same_rows, duck
 from tests.conftest import tables
+from weekcast.config import STANDARD
 from weekcast.operators import assortment
+from weekcast.operators.intervals import coverage_of, error_quantiles, with_ranges
+from weekcast.operators.reconcile import reconcile
 from weekcast.operators.smoother_fit import fit_ratio
-from weekcast.plans import planning, sql
+from weekcast.plans import jobs, planning, sql
 
 
 def likelihood(y: np.ndarray, ratio: float) -> float:
@@ -51,3 +54,70 @@ def test_classes_do_not_depend_on_blocks(spark):
     sales = planning._sales(spark, tables("odd"))
     want = duck(tables("odd")).sql(sql.load("abc_classes")).fetchall()
     assert_same_rows(assortment.abc_classes(sales, rows_per_block=20).collect(), want)
+
+
+def test_reconciled_forecasts_match_a_dense_solver(spark):
+    # Made-up forecasts: SKUs in unequal branches, a single child, a missing category, negative values.
+    rng = np.random.default_rng(8)
+    paths = [(1, 2, 3, None, None), (1, 2, 3, None, None), (1, 2, 4, 5, 6), (1, 7, None, None, None), (8, None, None, None, None)]
+    rows = [(f"s{i}", *paths[int(rng.integers(5))]) for i in range(12)]
+    catalog = spark.createDataFrame(rows, "sku_id string, " + ", ".join(f"cat_level{i}_id long" for i in range(1, 6)))
+    values = [(f"s{i}", 1, float(rng.normal(2, 5)), None if i == 3 else float(rng.uniform(0, 9))) for i in range(14)]
+    skus = spark.createDataFrame(values, "sku_id string, week int, forecast double, demand double")
+    got = {(r.level, r.node): r for r in reconcile(skus, catalog).collect()}
+    path = {r[0]: ["nan" if x is None else str(x) for x in r[1:]] for r in rows}
+    nodes, demand = {}, {}
+    for k, (sku, _, forecast, score) in enumerate(values):
+        names = path.get(sku, ["nan"] * 5)
+        for key in [("all", "all"), *[(f"cat{i}", "_".join(names[:i])) for i in range(1, 6)]]:
+            nodes.setdefault(key, np.zeros(len(values)))[k] = 1
+            demand[key] = demand.get(key, 0) + (score or 0)
+        nodes["sku", sku] = np.eye(len(values))[k]
+        demand["sku", sku] = forecast
+    assert set(got) == set(nodes)
+    sums, base = np.array(list(nodes.values())), np.array([demand[k] for k in nodes])
+    weight = 1 / (abs(base) + 1)
+    leaves = np.linalg.solve(sums.T @ (weight[:, None] * sums), sums.T @ (weight * base))
+    for key, b, x in zip(nodes, base, sums @ leaves):
+        assert got[key].base == pytest.approx(b, abs=1e-9) and got[key].reconciled == pytest.approx(x, abs=1e-8)
+
+
+def test_ranges_hold_for_skus_left_out(spark):
+    # Made-up past forecasts whose errors grow with the forecast.
+    rng = np.random.default_rng(9)
+    f = rng.uniform(-1, 40, 6000)
+    rows = [(f"s{i}", 1 + i % 2, float(x), float(x + rng.normal(0, 1) * (abs(x) + 1) / 3)) for i, x in enumerate(f)]
+    past = spark.createDataFrame(rows, "sku_id string, week int, forecast double, sold double")
+    for r in coverage_of(past).collect():
+        assert r.skus > 500 and abs(r.inside / r.skus - 0.8) < 0.05
+    got = {(r.week, r.size): r for r in error_quantiles(past).collect()}
+    for week in (1, 2):
+        for size, (low, high) in enumerate(((-9, 1), (1, 10), (10, 99))):
+            r = np.sort([(s - x) / (abs(x) + 1) for _, w, x, s in rows if w == week and low <= x < high])
+            assert got[week, size].a == r[math.ceil(0.1 * len(r)) - 1] and got[week, size].b == r[math.ceil(0.9 * len(r)) - 1]
+    unseen = with_ranges(spark.createDataFrame([("x", 5, 2.0)], "sku_id string, week int, forecast double"), error_quantiles(past))
+    assert unseen.first().lower is None
+
+
+def test_interval_job_keeps_every_sku_and_reports_coverage(spark, scratch_dir):
+    run = jobs.forecast_intervals(spark, tables("sf0.001"), scratch_dir, STANDARD, n_trees=3)
+    rows = run.intervals.collect()
+    skus = duck(tables("sf0.001")).sql("SELECT count(*) FROM target_skus").fetchall()[0][0]
+    assert len(rows) == 5 * skus and all(r.lower is None or r.lower <= r.upper for r in rows)
+    assert sorted(r.week for r in run.coverage.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_tuning_scores_each_setting_on_the_unseen_week(spark, scratch_dir):
+    d = tables("sf0.01")
+    rows = jobs.tune_regressor(spark, d, scratch_dir, STANDARD, n_trees=3).collect()
+    assert [(r.depth, r.learning_rate) for r in rows] == [(3, 0.1), (3, 0.3), (6, 0.1), (6, 0.3)]
+    assert [r.chosen for r in rows].count(True) == 1 and min(rows, key=lambda r: r.rmse).chosen
+    units, label = duck(d).sql("""
+        WITH s AS (SELECT sku_id, goods_num, strptime(data_date, '%Y%m%d')::DATE AS d FROM goodsale),
+        k AS (SELECT sku_id FROM target_skus WHERE sku_id IN (SELECT sku_id FROM s WHERE d <= DATE '2018-01-26'))
+        SELECT list(coalesce((SELECT sum(goods_num) FROM s WHERE s.sku_id = k.sku_id AND d BETWEEN DATE '2018-03-10' AND DATE '2018-03-16'), 0)),
+               avg(coalesce((SELECT sum(goods_num) FROM s WHERE s.sku_id = k.sku_id AND d BETWEEN DATE '2018-01-20' AND DATE '2018-01-26'), 0))
+        FROM k""").fetchall()[0]
+    units = np.array(units, float)
+    for r in rows:
+        assert r.skus == len(units) and r.baseline_rmse == pytest.approx(math.sqrt(((units - label) ** 2).mean()))

@@ -8,7 +8,8 @@ scoring, which also cuts the lineage a lost executor would have to replay.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -19,9 +20,12 @@ from weekcast.config import Preset
 from weekcast.operators import catalog as cat
 from weekcast.operators import model as mdl
 from weekcast.operators.forecast import FORECAST_COLUMNS, season_adjust, spread_horizon
+from weekcast.operators.intervals import coverage_of, error_quantiles, with_ranges
+from weekcast.operators.reconcile import reconcile
 from weekcast.operators.staging import (STAGED_DAILY_COLUMNS, STAGED_SALES_COLUMNS, stage_daily,
                                         stage_sales)
 from weekcast.plans.features import Inputs, feature_table, frame_table
+from weekcast.session import materialize
 from weekcast.sources.forecast_file import read_forecast, write_forecast_text
 from weekcast.sources.staging import read_staged, write_staged
 from weekcast.sources.tables import read_table
@@ -127,25 +131,29 @@ def write_rule_forecast(spark: SparkSession, inp: Inputs, out_dir: str, preset:
     return read_forecast(spark, out_dir, FORECAST_SCHEMA)
 
 
-def backtest(spark: SparkSession, data_dir: str, out_dir: str, preset: Preset, weeks_back: int = 11,
-             n_trees: int | None = None) -> DataFrame:
-    """Refit with the anchor moved back and score the five forecast weeks against what was sold.
+def past_inputs(spark: SparkSession, data_dir: str, past: Preset) -> tuple[Inputs, DataFrame]:
+    """What was known at the anchor of ``past``, and all staged sales, in which later weeks are negative."""
+    relation = read_table(spark, data_dir, "goods_sku_relation")
+    spine = read_table(spark, data_dir, "target_skus")
+    all_sales = stage_sales(read_table(spark, data_dir, "goodsale"), past.anchor)
+    daily = stage_daily(read_table(spark, data_dir, "goodsdaily", keep_order=True), spine, relation, past.anchor)
+    return Inputs(all_sales.where(F.col("own_week") >= 0), daily.where(F.col("own_week") >= 0), relation,
+                  read_table(spark, data_dir, "goodsinfo"), spine), all_sales
+
+
+def past_forecasts(spark: SparkSession, data_dir: str, out_dir: str, preset: Preset, weeks_back: int = 11,
+                   n_trees: int | None = None) -> DataFrame:
+    """Refit with the anchor moved back: ``method, sku_id, horizon_week, f, a``, forecast beside what was sold.
 
     Features see only history up to the moved anchor.  The scoring frame
     implies week ``-7``, so forecast week h is compared with week ``-(6 + h)``
     relative to the moved anchor; ``weeks_back = 11`` makes week 5 end at the
     real anchor.  Methods: the regressor's forecast, the rule forecast, and
     the trailing eight-week mean as a naive yardstick, each over every spine
-    SKU (no sale in a week counts as 0 units).  One row per method and week.
+    SKU (no sale in a week counts as 0 units).
     """
     past = preset.shifted(weeks_back)
-    relation = read_table(spark, data_dir, "goods_sku_relation")
-    spine = read_table(spark, data_dir, "target_skus")
-    info = read_table(spark, data_dir, "goodsinfo")
-    all_sales = stage_sales(read_table(spark, data_dir, "goodsale"), past.anchor)
-    daily = stage_daily(read_table(spark, data_dir, "goodsdaily", keep_order=True), spine, relation, past.anchor)
-    inp = Inputs(all_sales.where(F.col("own_week") >= 0), daily.where(F.col("own_week") >= 0),
-                 relation, info, spine)
+    inp, all_sales = past_inputs(spark, data_dir, past)
     run = fit_and_forecast(spark, inp, out_dir, past, n_trees)
     rule = rule_forecast(inp, past)
     naive_mean = (run.matrix.where(F.col("frame") == "score")
@@ -157,15 +165,97 @@ def backtest(spark: SparkSession, data_dir: str, out_dir: str, preset: Preset, w
     methods = {"regressor": run.forecast, "rule": rule, "trailing_mean": naive_mean}
     pairs = None
     for name, fc in methods.items():
-        joined = spine.select("sku_id").join(fc, "sku_id", "left").join(actual, "sku_id", "left")
+        joined = inp.spine.select("sku_id").join(fc, "sku_id", "left").join(actual, "sku_id", "left")
         per_week = [F.struct(F.lit(h).alias("horizon_week"),
                              F.coalesce(F.col(f"week{h}"), F.lit(0.0)).alias("f"),
                              F.coalesce(F.col(f"actual{h}"), F.lit(0)).cast("double").alias("a"))
                     for h, _ in horizon]
-        part = joined.select(F.lit(name).alias("method"), F.inline(F.array(*per_week)))
+        part = joined.select(F.lit(name).alias("method"), "sku_id", F.inline(F.array(*per_week)))
         pairs = part if pairs is None else pairs.unionByName(part)
+    return pairs
+
+
+def backtest(spark: SparkSession, data_dir: str, out_dir: str, preset: Preset, weeks_back: int = 11,
+             n_trees: int | None = None) -> DataFrame:
+    """Error of :func:`past_forecasts`, one row per method and horizon week."""
     err = F.col("f") - F.col("a")
-    return (pairs.groupBy("method", "horizon_week")
+    return (past_forecasts(spark, data_dir, out_dir, preset, weeks_back, n_trees).groupBy("method", "horizon_week")
             .agg(F.count(F.lit(1)).alias("skus"), F.sum("a").alias("actual_units"),
                  F.sum("f").alias("forecast_units"), F.avg(F.abs(err)).alias("mae"),
                  F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(err).alias("bias")))
+
+
+def _by_week(forecast: DataFrame, *columns: str) -> DataFrame:
+    """One row per SKU and forecast week 1 to 5."""
+    return forecast.select("sku_id", *columns, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("week"), F.col(f"week{i}").alias("forecast")) for i in range(1, 6)])))
+
+
+@dataclass(frozen=True)
+class IntervalRun:
+    intervals: DataFrame
+    coverage: DataFrame
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, out_dir: str, preset: Preset,
+                       n_trees: int | None = None) -> IntervalRun:
+    """A range around every forecast, and how well such ranges held for SKUs that they weren't made from.
+
+    Ranges come from the errors of :func:`past_forecasts`.  The coverage report is
+    one row per week: SKUs of the fifth that was left out, and how many of them
+    sold within ranges made from the rest.  It is also written to ``coverage``.
+    """
+    past = materialize(past_forecasts(spark, data_dir, f"{out_dir}/past", preset, n_trees=n_trees)
+                       .where(F.col("method") == "regressor")
+                       .select("sku_id", F.col("horizon_week").alias("week"), F.col("f").alias("forecast"), F.col("a").alias("sold")))
+    coverage_of(past).write.mode("overwrite").parquet(f"{out_dir}/coverage")
+    weeks = _by_week(forecast_job(spark, data_dir, f"{out_dir}/now", preset, n_trees).forecast)
+    ranges = with_ranges(weeks, error_quantiles(past)).select("sku_id", "week", "forecast", "lower", "upper")
+    return IntervalRun(ranges, spark.read.parquet(f"{out_dir}/coverage"))
+
+
+def reconciled_forecast(spark: SparkSession, data_dir: str, out_dir: str, preset: Preset,
+                        n_trees: int | None = None) -> DataFrame:
+    """The forecasts of one fitted model, made to agree with category and market forecasts from the recency score."""
+    paths, _ = prepare_facts(spark, data_dir, f"{out_dir}/staged", preset)
+    inp = staged_inputs(spark, data_dir, paths)
+    forecast = fit_and_forecast(spark, inp, out_dir, preset, n_trees).forecast
+    frames = frame_table(inp, preset, with_traffic=False, with_launch=False, shared=False)
+    score = frames.where(F.col("frame") == "score").select("sku_id", "recency_score")
+    factor = F.get(F.array(*map(F.lit, preset.horizon_factors)), F.col("week") - 1)
+    skus = _by_week(forecast.join(score, "sku_id", "left"), "recency_score").withColumn("demand", F.col("recency_score") * factor)
+    return reconcile(skus, cat.sku_catalog(inp.relation, inp.info))
+
+
+def tune_regressor(spark: SparkSession, data_dir: str, out_dir: str, preset: Preset, weeks_back: int = 7,
+                   depths: Sequence[int] = (3, 6), rates: Sequence[float] = (0.1, 0.3), n_trees: int | None = None) -> DataFrame:
+    """Error of each tree depth and learning rate on a week that no model has seen; the best one is ``chosen``.
+
+    Models learn from what was known ``weeks_back`` weeks before the anchor and predict
+    the units of the week that ends at the anchor.  Scored are spine SKUs that had
+    sold by then; a SKU without a sale in that week sold 0.  ``baseline_rmse`` is the
+    error of the mean training label.  One number per model reaches the driver.
+    """
+    past = preset.shifted(weeks_back)
+    inp, all_sales = past_inputs(spark, data_dir, past)
+    mdl.model_matrix(feature_table(inp, past), past.n_lags).write.mode("overwrite").parquet(f"{out_dir}/features")
+    matrix = spark.read.parquet(f"{out_dir}/features").persist(StorageLevel.MEMORY_AND_DISK)
+    sold = all_sales.where(F.col("own_week") == -weeks_back).groupBy("sku_id").agg(F.sum("goods_num").alias("units"))
+    truth = materialize(inp.spine.select("sku_id").join(inp.sales.select("sku_id"), "sku_id", "left_semi")
+                        .join(sold, "sku_id", "left").select("sku_id", F.coalesce("units", F.lit(0)).alias("units")))
+
+    def rmse(predicted: DataFrame) -> tuple[int, float]:
+        error = F.col("prediction") - F.col("units")
+        return tuple(truth.join(predicted, "sku_id").agg(F.count(F.lit(1)), F.sqrt(F.avg(error * error))).first())
+
+    mean = mdl.training_rows(matrix).agg(F.avg("label")).first()[0]
+    skus, baseline = rmse(truth.select("sku_id", F.lit(mean).cast("double").alias("prediction")))
+    rows = []
+    for depth in sorted(depths):
+        for rate in sorted(rates):
+            model = mdl.fit_regressor(matrix, replace(past, max_depth=depth, learning_rate=rate), n_trees)
+            rows.append((depth, rate, skus, rmse(mdl.predict(model, matrix))[1], baseline))
+    matrix.unpersist()
+    best = min(rows, key=lambda r: r[3])  # the first of equals has the smaller depth, then rate
+    return spark.createDataFrame([(*r, r is best) for r in rows], "depth int, learning_rate double, skus bigint, rmse double, "
+                                                                  "baseline_rmse double, chosen boolean")

@@ -15,6 +15,8 @@ from weekcast.operators import assortment, lookalikes, panel
 from weekcast.operators.catalog import sku_catalog
 from weekcast.operators.smoother_fit import fit_ratio, sku_series
 from weekcast.operators.staging import stage_all_daily, stage_sales
+from weekcast.plans import jobs
+from weekcast.session import run_dir
 from weekcast.sources.tables import read_table
 
 P = STANDARD
@@ -65,3 +67,18 @@ def smoother_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     category = _catalog(spark, data_dir).select("sku_id", "cat_level1_id")
     fitted = fit_ratio(series.join(category, "sku_id", "left"), "cat_level1_id")
     return fitted.select("cat_level1_id", F.col("members").alias("skus"), "ratio", "gain")
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and range of every spine SKU and week; the coverage report is written beside the run's files."""
+    return jobs.forecast_intervals(spark, data_dir, run_dir(spark, "forecast_intervals"), P).intervals
+
+
+def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of SKUs, categories and the market that add up."""
+    return jobs.reconciled_forecast(spark, data_dir, run_dir(spark, "reconciled_forecast"), P)
+
+
+def tune_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of four regressor settings on an unseen week, and the best of them."""
+    return jobs.tune_regressor(spark, data_dir, run_dir(spark, "tune_regressor"), P)
