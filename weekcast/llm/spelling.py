@@ -15,12 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.common import ascii_lower
+from weekcast.llm.common import ascii_lower, bounded_batches
 from weekcast.session import materialize
 
 NOT_LETTERS = "[^A-Za-zÀ-ÿ]+"
@@ -85,16 +84,21 @@ def near_pairs(own: list[str], visiting: list[str]) -> Iterator[tuple[np.ndarray
                 yield x[edited], y[edited]
 
 
-def _dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word in its own block and, as a visitor, in half of the neighbouring ones."""
-    for batch in batches:
-        points = code_points(batch["word"].tolist())
-        block = np.stack([((points != 0) & (points % CLASSES == c)).sum(axis=1) for c in range(CLASSES)], axis=1)
+    for batch in bounded_batches(batches, "word"):
+        words = batch.column("word").to_pylist()
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        row = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        block = np.bincount(row * CLASSES + letters % CLASSES, minlength=len(words) * CLASSES).reshape(-1, CLASSES)
         for visitor, step in enumerate([(0,) * CLASSES, *VISITS]):
             at = block - np.array(step)
             there = (at >= 0).all(axis=1)
-            yield pd.DataFrame({"block": [",".join(map(str, x)) for x in at[there].tolist()], "visitor": visitor > 0,
-                                "word": batch["word"].to_numpy()[there], "n": batch["n"].to_numpy()[there]})
+            rows = batch.filter(pa.array(there))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([",".join(map(str, x)) for x in at[there].tolist()], pa.string()),
+                 pa.array(np.full(len(rows), visitor > 0)), rows.column("word"), rows.column("n")],
+                ["block", "visitor", "word", "n"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +128,7 @@ def near_words(words: DataFrame, block: int = BLOCK) -> DataFrame:
     A block of more than ``block`` words is cut into parts.  The others of the
     block then visit each part, so that no task holds a part's share of all pairs but its own.
     """
-    dealt = words.select("word", "n").mapInPandas(_dealt, "block string, visitor boolean, word string, n long")
+    dealt = words.select("word", "n").mapInArrow(_dealt, "block string, visitor boolean, word string, n long")
     large = (dealt.where(~F.col("visitor")).groupBy("block").count()
              .select("block", F.ceil(F.col("count") / block).cast("int").alias("parts")).where("parts > 1"))
     own = F.pmod(F.xxhash64("word"), F.col("parts")).cast("int")
