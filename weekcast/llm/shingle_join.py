@@ -401,32 +401,51 @@ def _bitmaps(percent: int):
     return of
 
 
-def other_links(visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All links ``(a, b)`` between sets of different labels that meet.
-
-    Bitmaps travel to the meetings; whole sets only to the pairs that signature trees leave.
+def _first_meetings(met: list[bytes], here: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether each pair of sets meets here first: nowhere with a smaller number."""
+    lists = [np.frombuffer(x, np.int64) for x in met]
+    before = [x[x < here] for x in lists]
+    places, at = np.unique(np.concatenate(before), return_inverse=True)
+    if not len(places):
+        return np.ones(len(a), bool)
+    visited = np.zeros((len(met), len(places)), np.float32)
+    visited[np.repeat(np.arange(len(met)), [len(x) for x in before]), at] = 1
+    return (visited @ visited.T)[a, b] == 0
+
+
+def open_visits(visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The visits ``(meeting, node, label, members, total)`` at which signature trees leave a pair to compare.
+
+    Only bitmaps travel to the meetings.  A pair that meets several times is left to its first meeting.
     """
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _grouped(batches, "bits", 3):
-            rows.sort(key=lambda x: (x[1], x[2]))
+            rows.sort(key=lambda x: (x[2], x[3]))
             label: dict[int, int] = {}
-            a, b = Tree([x[3] for x in rows], np.array([x[2] for x in rows]),
-                        np.array([label.setdefault(x[1], len(label)) for x in rows])).pairs(percent)
-            node = np.array([x[0] for x in rows])
-            yield _pair_batch(np.minimum(node[a], node[b]), np.maximum(node[a], node[b]))
-
-    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, x, y = (c.to_pylist() for c in batch.columns)
-            linked = [i for i in range(len(a)) if similar(np.frombuffer(x[i], np.uint64), np.frombuffer(y[i], np.uint64), percent)]
-            yield _pair_batch([a[i] for i in linked], [b[i] for i in linked])
+            a, b = Tree([x[4] for x in rows], np.array([x[3] for x in rows]),
+                        np.array([label.setdefault(x[2], len(label)) for x in rows])).pairs(percent)
+            first = _first_meetings([x[5] for x in rows], rows[0][0], a, b)
+            left = np.unique(np.concatenate([a[first], b[first]])).tolist()
+            yield pa.RecordBatch.from_arrays([pa.array([rows[i][0] for i in left], pa.int64()),
+                                              pa.array([rows[i][1] for i in left], pa.int64()),
+                                              pa.array([rows[i][2] for i in left], pa.int64())], ["meeting", "node", "label"])
 
     bits = sets.mapInArrow(_bitmaps(percent), "node long, level int, size long, bits binary")
-    pairs = (in_parts(visits).join(bits, "node").select("meeting", "part", "level", "node", "label", "size", "bits")
-             .repartition("meeting", "part", "level").sortWithinPartitions("meeting", "part", "level")
-             .mapInArrow(of, "a long, b long").distinct())
-    x, y = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "set_a", "set_b").mapInArrow(exact, "a long, b long")
+    met = visits.groupBy("node").agg(F.collect_list("meeting").alias("met")).mapInArrow(_packed, "node long, met binary")
+    left = (in_parts(visits).join(met, "node").join(bits, "node").select(
+        "meeting", "part", "level", F.col("meeting").alias("here"), "node", "label", "size", "bits", "met")
+            .repartition("meeting", "part", "level").sortWithinPartitions("meeting", "part", "level")
+            .mapInArrow(of, "meeting long, node long, label long").distinct())
+    left = materialize(left)
+    sizes = left.join(visits.select("meeting", "node", "size"), ["meeting", "node"]).groupBy("meeting").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("size").alias("total"))
+    return left.join(sizes, "meeting")
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        met = [np.array(x, np.int64).tobytes() for x in batch.column("met").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(met, pa.binary())], ["node", "met"])
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -453,7 +472,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         F.struct(f"{x}.meeting", f"{x}.members", f"{x}.total") for x in ("points", "members")]))).alias("m"))
     links = materialize(close_links(first.select("node", "label", "m.*"), sets, percent))
     labelled = visits.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("root", "node"))
-    links = links.union(other_links(undecided(labelled, percent), sets, percent))
+    links = links.union(close_links(open_visits(undecided(labelled, percent), sets, percent), sets, percent))
     # A component's root has no row of its own among the components.
     rooted = nodes.groupBy("node").agg(F.min("doc_id").alias("smallest")).join(
         connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
