@@ -20,6 +20,7 @@ that, only sets that still have enough in common with unconnected ones are compa
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -180,7 +181,7 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total += np.bincount((np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64) % SLOTS)
                              .astype(np.int64), minlength=SLOTS)
     pieces = total.reshape(64, -1)
-    yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), pa.array([x.tobytes() for x in pieces], pa.binary())],
+    yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), pa.array([zlib.compress(x.tobytes(), 1) for x in pieces], pa.binary())],
                                      ["piece", "counts"])
 
 
@@ -188,7 +189,7 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for piece, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            total[piece] = total.get(piece, 0) + np.frombuffer(counts, np.int64)
+            total[piece] = total.get(piece, 0) + np.frombuffer(zlib.decompress(counts), np.int64)
     for piece, counts in total.items():
         yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([counts.tobytes()], pa.binary())],
                                          ["piece", "counts"])
@@ -401,15 +402,13 @@ def _bitmaps(percent: int):
     return of
 
 
-def _first_meetings(met: list[bytes], here: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether each pair of sets meets here first: nowhere with a smaller number."""
-    lists = [np.frombuffer(x, np.int64) for x in met]
-    before = [x[x < here] for x in lists]
-    places, at = np.unique(np.concatenate(before), return_inverse=True)
+def _first_meetings(before: list[list[int]], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether each pair of sets has met nowhere ``before``."""
+    places, at = np.unique(np.array([x for met in before for x in met], np.int64), return_inverse=True)
     if not len(places):
         return np.ones(len(a), bool)
-    visited = np.zeros((len(met), len(places)), np.float32)
-    visited[np.repeat(np.arange(len(met)), [len(x) for x in before]), at] = 1
+    visited = np.zeros((len(before), len(places)), np.float32)
+    visited[np.repeat(np.arange(len(before)), [len(met) for met in before]), at] = 1
     return (visited @ visited.T)[a, b] == 0
 
 
@@ -424,16 +423,17 @@ def open_visits(visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             label: dict[int, int] = {}
             a, b = Tree([x[4] for x in rows], np.array([x[3] for x in rows]),
                         np.array([label.setdefault(x[2], len(label)) for x in rows])).pairs(percent)
-            first = _first_meetings([x[5] for x in rows], rows[0][0], a, b)
+            first = _first_meetings([x[5] for x in rows], a, b)
             left = np.unique(np.concatenate([a[first], b[first]])).tolist()
             yield pa.RecordBatch.from_arrays([pa.array([rows[i][0] for i in left], pa.int64()),
                                               pa.array([rows[i][1] for i in left], pa.int64()),
                                               pa.array([rows[i][2] for i in left], pa.int64())], ["meeting", "node", "label"])
 
     bits = sets.mapInArrow(_bitmaps(percent), "node long, level int, size long, bits binary")
-    met = visits.groupBy("node").agg(F.collect_list("meeting").alias("met")).mapInArrow(_packed, "node long, met binary")
+    met = visits.groupBy("node").agg(F.collect_list("meeting").alias("met"))
     left = (in_parts(visits).join(met, "node").join(bits, "node").select(
-        "meeting", "part", "level", F.col("meeting").alias("here"), "node", "label", "size", "bits", "met")
+        "meeting", "part", "level", F.col("meeting").alias("here"), "node", "label", "size", "bits",
+        F.filter("met", lambda m: m < F.col("meeting")).alias("before"))
             .repartition("meeting", "part", "level").sortWithinPartitions("meeting", "part", "level")
             .mapInArrow(of, "meeting long, node long, label long").distinct())
     left = materialize(left)
@@ -442,12 +442,6 @@ def open_visits(visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return left.join(sizes, "meeting")
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        met = [np.array(x, np.int64).tobytes() for x in batch.column("met").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(met, pa.binary())], ["node", "met"])
-
-
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
