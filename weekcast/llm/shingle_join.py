@@ -465,11 +465,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     first = first.select("node", F.col("node").alias("label"), F.explode(F.array_distinct(F.array(*[
         F.struct(f"{x}.meeting", f"{x}.members", f"{x}.total") for x in ("points", "members")]))).alias("m"))
     links = materialize(close_links(first.select("node", "label", "m.*"), sets, percent))
-    labelled = visits.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("root", "node"))
-    links = links.union(close_links(open_visits(undecided(labelled, percent), sets, percent), sets, percent))
+    roots = connected_components(links)
+    labelled = visits.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
+    more = materialize(close_links(open_visits(undecided(labelled, percent), sets, percent), sets, percent))
+    if not more.isEmpty():
+        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     # A component's root has no row of its own among the components.
     rooted = nodes.groupBy("node").agg(F.min("doc_id").alias("smallest")).join(
-        connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("smallest").alias("first")), "root").select("node", "first")
     return known.join(named, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
