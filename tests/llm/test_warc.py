@@ -70,6 +70,30 @@ def test_reads_plain_and_foreign_gzip_files(spark, scratch_dir):
     assert spark.read.format("warc").load(scratch_dir).where("record_id = 'urn:2'").count() == 1
 
 
+def test_reads_lower_case_names_and_bodies_without_a_length(spark, scratch_dir):
+    warc.register(spark)
+    block = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + b"q" * 500
+    head = f"WARC/1.0\r\nwarc-type: response\r\nwarc-record-id: <urn:a>\r\ncontent-type: application/http\r\ncontent-length: {len(block)}"
+    record = head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+    with open(os.path.join(scratch_dir, "a.warc"), "wb") as file:
+        file.write(record * 2)
+    with open(os.path.join(scratch_dir, "b.warc.gz"), "wb") as file:
+        file.write(gzip.compress(record))
+    for schema in (warc.SCHEMA, "record_id string, payload_bytes long"):
+        rows = spark.read.schema(schema).format("warc").load(scratch_dir).where("record_id = 'urn:a'").collect()
+        assert [r.payload_bytes for r in rows] == [500] * 3
+    assert b"WARC-Record-ID: <urn:b>" in warc.format_record({"record_type": "response", "record_id": "urn:b",
+                                                             "payload": b"", "payload_bytes": None}, "2020")
+
+
+def test_rows_that_share_an_id_keep_their_own_payloads(spark):
+    rows = [(1, b"x" * 100), (2, b"x" * 100), (2, b"y" * 100), (2, b"x" * 100)]
+    marked = warc.with_revisits(spark.createDataFrame(rows, "page_id long, payload binary"), "page_id").collect()
+    assert sorted((r.page_id, bytes(r.payload[:1]), r.record_type, r.first) for r in marked if r.first is None) == [
+        (1, b"x", "response", None), (2, b"y", "response", None)]
+    assert [r.first for r in marked if r.record_type == "revisit"] == [1, 1]
+
+
 def test_empty_table(spark, scratch_dir):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
     assert results.page_archive(spark, scratch_dir).count() == 0

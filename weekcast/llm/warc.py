@@ -32,6 +32,7 @@ RESPONSE, REVISIT = "response", "revisit"
 # Columns that come from one header field each.
 HEADERS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "refers_to": "WARC-Refers-To",
            "target_uri": "WARC-Target-URI", "date": "WARC-Date", "payload_digest": "WARC-Payload-Digest"}
+RECORD_IDS = ("record_id", "refers_to")
 SCHEMA = ", ".join(f"{x} string" for x in HEADERS) + ", payload_bytes long, payload binary"
 GZIP_MAGIC, BLOCK = b"\x1f\x8b", 1 << 20
 
@@ -101,25 +102,35 @@ class WarcReader(DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     def _accepts(self, header: dict[str, str]) -> bool:
-        return all(header.get(HEADERS[c]) in values for c, values in self.wanted.items())
+        return all(field(header, c) in values for c, values in self.wanted.items())
 
     @staticmethod
     def _row(header: dict[str, str], block: bytes) -> dict:
-        http, body = {}, block
-        if header.get("Content-Type", "").startswith("application/http"):
-            head, _, body = block.partition(b"\r\n\r\n")
-            http = parse_fields(head)
-        length = http.get("Content-Length", "")
-        row = {column: header.get(field) for column, field in HEADERS.items()}
+        http, body, before = {}, block, 0
+        if is_http(header):
+            head, mark, body = block.partition(b"\r\n\r\n")
+            http, before = parse_fields(head), len(head + mark)
+        length = http.get("content-length", "")
+        row = {column: field(header, column) for column in HEADERS}
         revisit = row["record_type"] == REVISIT
         return row | {"payload": None if revisit else body, "payload_bytes": int(length) if length.isdigit() else
-                      None if revisit else len(body)}
+                      None if revisit else max(0, int(header["content-length"]) - before)}
 
 
 def parse_fields(head: bytes) -> dict[str, str]:
-    """Named fields after the first line of a header."""
+    """Named fields after the first line of a header, their names in lower case."""
     pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
-    return {name.strip(): value.strip() for name, _, value in pairs}
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def field(header: dict[str, str], column: str) -> str | None:
+    """The header field of a column; record ids lose their angle brackets."""
+    value = header.get(HEADERS[column].lower())
+    return value[1:-1] if column in RECORD_IDS and value and value[0] + value[-1] == "<>" else value
+
+
+def is_http(header: dict[str, str]) -> bool:
+    return header.get("content-type", "").lower().startswith("application/http")
 
 
 def records(uri: str, accepts, want_payload: bool) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -137,9 +148,9 @@ def records(uri: str, accepts, want_payload: bool) -> Iterator[tuple[dict[str, s
             if not head.strip():
                 return
             header = parse_fields(head.lstrip(b"\r\n"))
-            length = int(header["Content-Length"])
+            length = int(header["content-length"])
             if accepts(header):
-                whole = want_payload or not header.get("Content-Type", "").startswith("application/http")
+                whole = want_payload or not is_http(header)
                 yield header, source.take(length) if whole else source.until(b"\r\n\r\n", length)
             at = source.next_record(length)
 
@@ -228,13 +239,14 @@ def gzip_member(data: bytes) -> bytes:
 
 
 def format_record(row: dict, date: str) -> bytes:
-    """One WARC record; line breaks inside header values become spaces."""
+    """One WARC record; line breaks inside header values become spaces, and record ids get angle brackets."""
     revisit = row["record_type"] == REVISIT
     body = row["payload"] or b""
     length = row["payload_bytes"] if row["payload_bytes"] is not None else len(body)
     block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n".encode()
              + (b"" if revisit else body))
-    fields = {field: row.get(column) for column, field in HEADERS.items()}
+    fields = {name: f"<{row[column]}>" if column in RECORD_IDS and row.get(column) is not None else row.get(column)
+              for column, name in HEADERS.items()}
     fields["WARC-Date"] = fields["WARC-Date"] or date
     if revisit:
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -293,7 +305,8 @@ def with_revisits(payloads: DataFrame, order: str, least_bytes: int = 100) -> Da
 
     Of the rows whose ``payload`` is equal and has ``least_bytes`` or more, the
     one with the smallest ``order`` is a response; the others revisit it and
-    name its ``order`` in ``first``.  A null payload is empty.  Only digests are
+    name its ``order`` in ``first``.  Rows that share an ``order`` and a payload
+    are alike.  A null payload is empty.  Only digests are
     grouped; payloads then move once, spread by ``order``.
     """
     body = F.coalesce(F.col("payload"), F.lit(b""))
@@ -301,6 +314,8 @@ def with_revisits(payloads: DataFrame, order: str, least_bytes: int = 100) -> Da
                                   "payload_bytes": F.octet_length(body).cast("long")})
     large = sized.where(F.col("payload_bytes") >= least_bytes).select(F.col(order).alias("own"), "payload_digest")
     firsts = large.groupBy("payload_digest").agg(F.min("own").alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeats = large.join(firsts, "payload_digest").where("own > first").select("own", "first").distinct()
-    marked = sized.join(repeats, F.col(order) == F.col("own"), "left").drop("own")
+    repeats = large.join(firsts, "payload_digest").where("own > first")
+    repeats = repeats.select("own", F.col("payload_digest").alias("same"), "first").distinct()
+    marked = sized.join(repeats, (F.col(order) == F.col("own")) & (F.col("payload_digest") == F.col("same")),
+                        "left").drop("own", "same")
     return marked.withColumn("record_type", F.when(F.col("first").isNull(), RESPONSE).otherwise(REVISIT))
