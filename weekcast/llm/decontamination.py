@@ -3,8 +3,8 @@
 Every run of ``window`` consecutive words of a test item is a window (a
 shorter item is one window).  The windows travel to all tasks as a hash table;
 documents are scanned once, without a shuffle, and a hit is verified word by
-word.  Items are handled in blocks of bounded size: a larger test set takes
-more scans, never more memory.
+word.  Items are handled in blocks of bounded size, under 300 MB in a Python
+worker: a larger test set takes more scans, never more memory.
 """
 
 from __future__ import annotations
@@ -109,25 +109,29 @@ def item_blocks(items: DataFrame, max_chars: int) -> Iterator[list[tuple[str, st
     yield block
 
 
-def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, max_chars: int = 20_000_000) -> DataFrame:
+def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, max_chars: int = 5_000_000) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, the ``spans`` of words that windows cover, and the ``items``.
 
     Null and empty texts have no words.  Items without words never occur; a
     null ``item_id`` counts as an empty name, and items that share an id count
-    once.  With more than one block of items, rows that share a ``doc_id``
-    are joined into one.
+    once.  Rows stay apart whatever their ids: with more than one block of
+    items, the hits of a row are put together by its id and its text.
     """
     context = docs.sparkSession.sparkContext
-    only = docs.select("doc_id", "text")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {HITS}"
-    found = [only.mapInArrow(_scan(context.broadcast(window_table(block, window))), schema)
-             for block in item_blocks(items, max_chars)]
+    key = F.struct("doc_id", F.sha2("text", 256).alias("digest"))
+    tables = [context.broadcast(window_table(block, window)) for block in item_blocks(items, max_chars)]
+    only = docs.select("doc_id" if len(tables) == 1 else key.alias("doc_id"), "text")
+    schema = f"doc_id {only.schema['doc_id'].dataType.simpleString()}, {HITS}"
+    found = [only.mapInArrow(_scan(table), schema) for table in tables]
     if len(found) == 1:
         return found[0]
     joined = reduce(DataFrame.union, found).groupBy("doc_id").agg(
+        (F.count("*") / len(tables)).cast("int").alias("rows"),
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-    return joined.withColumn("spans", _merged_spans(F.col("spans")))
+    merged_rows = joined.withColumn("spans", _merged_spans(F.col("spans")))
+    return merged_rows.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
+        "doc_id.doc_id", "n_words", "spans", "items")
 
 
 def hit_report(hits: DataFrame) -> DataFrame:
