@@ -144,6 +144,29 @@ def test_benchmark_windows_in_one_or_many_blocks(spark, docs, empty):
     assert decontamination.benchmark_hits(empty, items).count() == 0
 
 
+@pytest.mark.parametrize("max_chars", [5_000_000, 60])
+def test_benchmark_hits_match_brute_force(spark, max_chars):
+    rng = np.random.default_rng(9)
+    texts = [" ".join(rng.choice(["a", "B", "c"], n)) for n in rng.integers(0, 60, 80)]
+    rows = [(None if i % 9 == 0 else i // 2, t) for i, t in enumerate(texts)] * 2
+    items = [(i, " ".join(rng.choice(["a", "b", "c"], n))) for i, n in enumerate([3, 4, 5, 8, 12, 20, 0])]
+    expected = []
+    for doc, text in rows:
+        words, hit, names = text.lower().split(), set(), set()
+        for item, passage in items:
+            known = passage.split()
+            size = min(5, len(known))
+            windows = {tuple(known[p:p + size]) for p in range(len(known) - size + 1)} if size else set()
+            starts = [p for p in range(len(words) - size + 1) if tuple(words[p:p + size]) in windows]
+            hit |= {q for p in starts for q in range(p, p + size)}
+            names |= {str(item)} if starts else set()
+        expected.append(str((doc, len(words), len(hit), sorted(names))))
+    found = decontamination.benchmark_hits(spark.createDataFrame(rows, "doc_id long, text string"),
+                                           spark.createDataFrame(items, "item_id long, text string"), 5, max_chars)
+    assert sorted(expected) == sorted(str((r.doc_id, r.n_words, sum(s.last - s.first for s in r.spans), sorted(r["items"])))
+                                      for r in found.collect())
+
+
 def test_token_counts_reuse_the_store(docs, empty, scratch_dir):
     model = tokenizer("piece_bpe_32k.model")
     expected = sorted((str(r.doc_id), len(token_counts.load_model(model).encode(r.text or ""))) for r in docs.collect())
@@ -187,6 +210,19 @@ def test_token_files_round_trip(spark, docs, empty, scratch_dir):
     assert token_arrays.token_file_report(spark, f"{scratch_dir}/b").count() == 0
 
 
+@pytest.mark.parametrize("cached", [100_000, 30])
+def test_ids_put_together_from_runs_match_the_library(cached):
+    encoder = token_arrays.WordEncoder(tokenizer("word_bpe_49k.json"), cached)
+    assert encoder.by_run
+    rng = np.random.default_rng(10)
+    parts = [" ", "'", "s", "LL", "the", "station", ",", ".", "7", "É", "ß", "\u00d7", "\u00aa", "\u0301", "<|", "|>", "\x1c",
+             "\x7f", "\u03a3", "漢", "\n"]
+    texts = ["".join(rng.choice(parts[:n], rng.integers(0, 14))) for n in (9, 15, 21) for _ in range(1000)]
+    found = sum((encoder.encode(texts[i:i + 40]) for i in range(0, len(texts), 40)), [])
+    library = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert found == [np.array(x.ids, encoder.dtype).tobytes() for x in library]
+
+
 def test_elias_fano_selects_every_value():
     rng = np.random.default_rng(4)
     for values in ([], [0], [5, 5, 5], np.sort(rng.integers(0, 10**9, 3000)), np.arange(1000)):

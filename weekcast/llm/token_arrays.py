@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,7 +31,13 @@ from weekcast.llm.common import bounded_batches
 from weekcast.llm.storage import locate
 
 SAMPLE = 256
-CACHED_WORDS = 400_000
+CACHED = 400_000
+
+# How a tokenizer cuts words into runs, and the same for words of ASCII signs and Latin-1 letters in UTF-8.
+RUN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN_1 = rb"\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]"
+PLAIN_WORD = re.compile(rb"(?:[!-~]|" + LATIN_1 + rb")+")
+RUN = re.compile(rb"'(?:s|t|re|ve|m|ll|d)|(?:[a-z]|" + LATIN_1 + rb")+|[0-9]|[!-/:-@\[-`{-~]+", re.IGNORECASE)
 
 
 class EliasFano:
@@ -83,12 +90,17 @@ class EliasFano:
 class WordEncoder:
     """Token ids of whole texts from a tokenizer that never joins words across white space.
 
-    Each distinct word between white space is encoded once and remembered, up
-    to a bounded number of words.  A-Z are lower-cased first where the
-    tokenizer does so itself, unless the text may hold a special token.
+    Where the tokenizer also cuts words into runs of letters, single digits and
+    runs of signs, each distinct run is encoded once and remembered, so that a
+    word with a comma is put together from known ones.  The runs live in two
+    generations of bounded size: when the younger one is full it becomes the
+    older one, and runs still in use move back.  A-Z are lower-cased first where
+    the tokenizer does so itself, unless the text may hold a special token.
+    ``cached`` bounds the remembered words and each generation of runs.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached: int = CACHED):
+        self.cached = cached
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -97,10 +109,18 @@ class WordEncoder:
         self.tokenizer.no_padding()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        self.by_word = "\\s" in json.dumps(spec["normalizer"]) and "Removed" in json.dumps(spec["pre_tokenizer"])
+        splits = json.dumps(spec["pre_tokenizer"])
+        self.by_word = "\\s" in json.dumps(spec["normalizer"]) and "Removed" in splits
         self.lowers = "Lowercase" in json.dumps(spec["normalizer"])
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        suffix = spec["model"].get("end_of_word_suffix")
+        self.by_run = bool(self.lowers and suffix and json.dumps(RUN_PATTERN)[1:-1] in splits)
+        self.ends_run = np.zeros(1 + max(self.tokenizer.get_vocab().values()), bool)
+        if self.by_run:
+            self.ends_run[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.words: dict[bytes, bytes] = {}
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _pack(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -114,29 +134,45 @@ class WordEncoder:
         for text in texts:
             data = (text or "").encode()
             split.append((data.lower() if self.lowers and b"<|" not in data else data).split())
-        new = set().union(*split) - self.known.keys()
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, set().union(*split)
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, new: set[bytes]) -> None:
-        """Encode new words; a final full stop or comma after a letter is always a token run of its own."""
-        stems = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha() and b"<|" not in w}
-        whole = list({stems.get(w, w) for w in new} | {w[-1:] for w in stems})
-        whole = [w for w in whole if w not in self.known]
-        self.known.update(zip(whole, self._pack([w.decode() for w in whole])))
-        self.known.update((w, self.known[stem] + self.known[w[-1:]]) for w, stem in stems.items())
+        new = set().union(*split) - self.words.keys()
+        if len(self.words) + len(new) > self.cached:
+            self.words, new = {}, set().union(*split)
+        runs = {w: [w] if w.isalpha() or not self._plain(w) else RUN.findall(w) for w in new}
+        self._learn(set().union(*runs.values()))
+        self.words.update((w, b"".join(map(self.known.__getitem__, parts))) for w, parts in runs.items())
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
+    def _plain(self, word: bytes) -> bool:
+        return self.by_run and PLAIN_WORD.fullmatch(word) is not None and b"<|" not in word
+
+    def _learn(self, runs: set[bytes]) -> None:
+        """Make all of ``runs`` known."""
+        new = runs - self.known.keys()
+        if len(self.known) + len(new) > self.cached:
+            self.older, self.known, new = self.known, {}, runs
+        kept = new & self.older.keys()
+        self.known.update((run, self.older[run]) for run in kept)
+        new -= kept
+        plain = list(filter(self._plain, new))
+        for start in range(0, len(plain), 500):
+            some = plain[start:start + 500]
+            ids = np.array(self.tokenizer.encode(b" ".join(some).decode(), add_special_tokens=False).ids, self.dtype)
+            ends = ((np.flatnonzero(self.ends_run[ids]) + 1) * self.dtype.itemsize).tolist()
+            if len(ends) == len(some):
+                packed = ids.tobytes()
+                self.known.update((run, packed[a:b]) for run, a, b in zip(some, [0, *ends], ends))
+        other = list(new - self.known.keys())
+        self.known.update(zip(other, self._pack([run.decode() for run in other])))
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def word_encoder(path: str, cached: int) -> WordEncoder:
+    return WordEncoder(path, cached)
 
 
-def _write_files(folder: str, tokenizer_path: str, end_id: int):
+def _write_files(folder: str, tokenizer_path: str, end_id: int, cached: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path, cached)
         end = np.array([end_id], encoder.dtype).tobytes()
         part = TaskContext.get().partitionId()
         name = f"tokens-{part:06d}-{uuid.uuid4().hex}.bin"
@@ -163,19 +199,21 @@ def _write_files(folder: str, tokenizer_path: str, end_id: int):
     return write
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, cached: int = CACHED) -> None:
     """Encode every text of ``docs`` and write the ids to ``folder`` in ascending ``doc_id`` order.
 
     ``end_id`` follows each document.  Null texts are empty, null ids come
     first, rows that share an id are ordered by their text.  Every attempt of a
     task writes a file of its own, and only files of finished tasks enter the
-    index, so lost executors leave no trace in the result.
+    index, so lost executors leave no trace in the result.  ``cached`` bounds
+    the words that each Python worker remembers: fewer take less memory and
+    more time.
     """
     store, path = locate(folder)
     store.create_dir(path)
     files = (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
              .sortWithinPartitions("doc_id", "text")
-             .mapInArrow(_write_files(folder, tokenizer_path, end_id),
+             .mapInArrow(_write_files(folder, tokenizer_path, end_id, cached),
                          "part long, name string, documents long, tokens long").collect())
     index, start = [], 0
     for row in sorted(files):
