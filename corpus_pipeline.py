@@ -18,6 +18,8 @@ from weekcast.session import run_dir
 LEAST_SCORE = 0.5
 # Share of all tokens that the mix takes, each document once at most.
 MIX_SHARE = 0.9
+# Words remembered by each worker while writing token ids; the earlier stages' models share its memory.
+CACHED_WORDS = 130_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,7 +55,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the token ids of what is left and report each document's place in the files."""
     folder = run_dir(spark, "corpus-token-ids")
-    token_arrays.write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    token_arrays.write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=1,
+                                   cached=CACHED_WORDS)
     return token_arrays.token_file_report(spark, folder)
 
 
