@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.common import bounded_batches, connected_components, with_ids
+from weekcast.llm.common import bounded_batches, connected_components, with_first, with_ids
 from weekcast.session import materialize
 
 # Random odd factors and byte values for 64-bit hashes; the seed keeps them the same in every task.
@@ -473,6 +473,6 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     # A component's root has no row of its own among the components.
     rooted = nodes.groupBy("node").agg(F.min("doc_id").alias("smallest")).join(
         roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("smallest").alias("first")), "root").select("node", "first")
+    named = with_first(rooted, roots).select("node", "first")
     return known.join(named, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))

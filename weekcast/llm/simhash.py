@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from weekcast.llm.common import connected_components
+from weekcast.llm.common import connected_components, with_first
 from weekcast.session import materialize
 
 BITS = 64
@@ -179,6 +179,6 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, max_distance: int = 4
     roots = connected_components(fingerprint_links(distinct, max_distance))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("smallest").alias("component_id")), "root")
-    return prints.join(named.select("fingerprint", "component_id"), "fingerprint", "left").select(
+    named = with_first(rooted, roots).select("fingerprint", F.col("first").alias("component_id"))
+    return prints.join(named, "fingerprint", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
