@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.conftest import tables
 from weekcast.config import STANDARD
+from weekcast.operators.staging import stage_sales
 from weekcast.plans import results as R
 from weekcast.streaming import jobs as streams
 
@@ -58,6 +59,24 @@ def test_weekly_traffic_stream_equals_batch(spark, scratch_dir):
     assert_same_rows(got.collect(), R.weekly_traffic(spark, d).collect())
 
 
+def test_totals_need_only_the_log_since_the_last_copy_of_all_keys(spark, scratch_dir):
+    d = tables("odd")
+    inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
+    os.makedirs(inbox)
+    for k, part in enumerate(_arrivals(spark, d, "goodsale", os.path.join(scratch_dir, "parts"), 6)):
+        _move_in(part, inbox, k)
+    files = len(os.listdir(inbox))
+    staged = stage_sales(streams.read_stream(spark, inbox, "goodsale", max_files_per_trigger=-(-files // 6)), STANDARD.anchor)
+    keys = ["sku_id", "own_week"]
+    streams.stream_weekly_totals(staged, keys, ["goods_num"], out, os.path.join(scratch_dir, "ckpt"), batches_per_copy=2)
+    copies = sorted(os.listdir(os.path.join(out, "all_keys=1")))
+    assert copies[:2] == ["batch_id=2", "batch_id=4"]
+    want = R.weekly_sales(spark, d).collect()
+    assert_same_rows(streams.current_totals(spark, out, keys, ["goods_num"]).collect(), want)
+    read = streams._log(spark, out).agg(F.min("batch_id")).first()[0]
+    assert read == int(copies[-1].split("=")[1])
+
+
 def test_stage_stream_lands_every_row_once(spark, scratch_dir):
     d = tables("odd")
     parts = _arrivals(spark, d, "goodsale", os.path.join(scratch_dir, "parts"), 2)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.config import Preset
+from weekcast.functions.dates import week_of
 from weekcast.operators import catalog as cat
 from weekcast.operators import model as mdl
 from weekcast.operators.forecast import FORECAST_COLUMNS, season_adjust, spread_horizon
@@ -26,6 +27,7 @@ from weekcast.operators.staging import (STAGED_DAILY_COLUMNS, STAGED_SALES_COLUM
                                         stage_sales)
 from weekcast.plans.features import Inputs, feature_table, frame_table
 from weekcast.session import materialize
+from weekcast.sources import day_sums
 from weekcast.sources.forecast_file import read_forecast, write_forecast_text
 from weekcast.sources.staging import read_staged, write_staged
 from weekcast.sources.tables import read_table
@@ -59,6 +61,23 @@ def prepare_facts(spark: SparkSession, data_dir: str, out_dir: str, preset: Pres
     return paths, manifest(spark, paths)
 
 
+MOST_PARTS = 30
+
+
+def refresh_weekly_sales(sales: DataFrame, folder: str, preset: Preset) -> DataFrame:
+    """Units and record count per ``(sku_id, own_week)``, from sums per day kept in ``folder``.
+
+    ``sales`` are staged sales.  Only days that changed since the last call are grouped by SKU
+    again; late, repeated, corrected and removed records all count.
+    """
+    spark = sales.sparkSession
+    day_sums.update(sales, folder, ["sku_id"], ["goods_num"])
+    day_sums.compact(spark, folder, ["sku_id"], ["goods_num"], MOST_PARTS)
+    week = week_of(F.col("data_date"), preset.anchor)
+    return (day_sums.read(spark, folder, ["sku_id"], ["goods_num"]).groupBy("sku_id", week.alias("own_week"))
+            .agg(F.sum("goods_num").alias("units"), F.sum("record_count").alias("record_count")))
+
+
 def manifest(spark: SparkSession, paths: StagedPaths) -> DataFrame:
     def per_week(df: DataFrame, table: str, measure: str) -> DataFrame:
         return (df.groupBy("own_week")

@@ -16,7 +16,7 @@ from weekcast.operators.catalog import sku_catalog
 from weekcast.operators.smoother_fit import fit_ratio, sku_series
 from weekcast.operators.staging import stage_all_daily, stage_sales
 from weekcast.plans import jobs
-from weekcast.session import run_dir
+from weekcast.session import resume_dir, run_dir
 from weekcast.sources.tables import read_table
 
 P = STANDARD
@@ -82,3 +82,8 @@ def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of four regressor settings on an unseen week, and the best of them."""
     return jobs.tune_regressor(spark, data_dir, run_dir(spark, "tune_regressor"), P)
+
+
+def refreshed_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly units per SKU; a later call over the same folder groups only the days that changed since."""
+    return jobs.refresh_weekly_sales(_sales(spark, data_dir), resume_dir(spark, "refreshed_weekly_sales", data_dir), P)

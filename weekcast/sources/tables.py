@@ -62,11 +62,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, keep_order: bool =
     return typed(df, name)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder in the store that Spark reads it from."""
+def _store(spark: SparkSession, path: str) -> tuple:
+    """The store that Spark reads ``path`` from, and the path as that store takes it."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     location = jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(conf).getFileStatus(location).isDirectory()
+    return location.getFileSystem(conf), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    store, location = _store(spark, path)
+    return store.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in the store that Spark reads it from."""
+    store, location = _store(spark, path)
+    return store.getFileStatus(location).isDirectory()
 
 
 def stream_source_options(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:

@@ -7,7 +7,10 @@
   the changed keys of each micro-batch in update mode.  ``foreachBatch``
   writes them into one folder per batch id, overwriting that folder on a
   replay, so a restart after a failure neither loses nor double counts.
-  The current totals are the newest row per key (:func:`current_totals`).
+  Every :data:`BATCHES_PER_COPY` batches the folder holds the totals of all
+  keys, not only the changed ones.  The current totals are the newest row per
+  key since then (:func:`current_totals`), so reading them costs the same after any
+  number of batches, and older folders may be deleted.
 
 Progress lives in the checkpoint folder the caller gives; on a cluster that
 is a shared folder.  For large key counts use the RocksDB state store
@@ -27,6 +30,9 @@ from weekcast.operators.staging import STAGED_SALES_COLUMNS, TRAFFIC_MEASURES, s
 from weekcast.sources.tables import TABLE_SCHEMAS, stream_source_options, typed
 
 BATCH_ID = "batch_id"
+# Partition column of the upsert log: whether a batch's folder holds all keys.
+ALL_KEYS = "all_keys"
+BATCHES_PER_COPY = 50
 
 
 def _schema(name: str) -> StructType:
@@ -59,19 +65,40 @@ def stream_stage_sales(spark: SparkSession, source: str, out_path: str, checkpoi
     return spark.read.parquet(out_path).select(*[F.col(c).cast(t).alias(c) for c, t in STAGED_SALES_COLUMNS])
 
 
-def _upsert_log(out_path: str):
+def _newest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The row with the largest ``order`` of every key, without that column; NULL counts as a key."""
+    values = [c for c in rows.columns if c not in (*keys, order)]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order)).alias("r")).select(*keys, "r.*")
+
+
+def _log(spark: SparkSession, out_path: str, before: int | None = None) -> DataFrame:
+    """Rows of the upsert log since its last copy of all keys; of the batches ``before`` one only, if given."""
+    log = spark.read.parquet(out_path)
+    if before is not None:
+        log = log.where(F.col(BATCH_ID) < before)
+    # Partition columns alone: no column of the files is read.
+    start = log.where(F.col(ALL_KEYS) == 1).agg(F.max(BATCH_ID)).first()[0]
+    return (log if start is None else log.where(F.col(BATCH_ID) >= start)).drop(ALL_KEYS)
+
+
+def _upsert_log(out_path: str, keys: Sequence[str], batches_per_copy: int):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/{BATCH_ID}={batch_id}")
+        whole = batch_id > 0 and batch_id % batches_per_copy == 0
+        if whole:
+            changed = batch.withColumn(BATCH_ID, F.lit(batch_id))
+            batch = _newest(_log(batch.sparkSession, out_path, batch_id).unionByName(changed), keys, BATCH_ID)
+        batch.write.mode("overwrite").parquet(f"{out_path}/{ALL_KEYS}={int(whole)}/{BATCH_ID}={batch_id}")
     return write_batch
 
 
 def stream_weekly_totals(updates: DataFrame, keys: Sequence[str], measures: Sequence[str],
-                         out_path: str, checkpoint: str, available_now: bool = True):
+                         out_path: str, checkpoint: str, available_now: bool = True,
+                         batches_per_copy: int = BATCHES_PER_COPY):
     """Running sums of ``measures`` and a row count per ``keys``, emitted into an upsert log."""
     aggs = [F.sum(m).alias(m) for m in measures] + [F.count(F.lit(1)).alias("record_count")]
     totals = updates.groupBy(*keys).agg(*aggs)
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_upsert_log(out_path)))
+              .foreachBatch(_upsert_log(out_path, keys, batches_per_copy)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -81,11 +108,8 @@ def stream_weekly_totals(updates: DataFrame, keys: Sequence[str], measures: Sequ
 
 def current_totals(spark: SparkSession, out_path: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The newest emitted row of every key; a NULL sum (all inputs NULL) reads as 0."""
-    log = spark.read.parquet(out_path)
-    newest = F.max_by(F.struct(*measures, "record_count"), F.col(BATCH_ID))
-    latest = log.groupBy(*keys).agg(newest.alias("r"))
-    return latest.select(*keys, *[F.coalesce(F.col(f"r.{m}"), F.lit(0)).cast("bigint").alias(m) for m in measures],
-                         F.col("r.record_count").alias("record_count"))
+    return _newest(_log(spark, out_path), keys, BATCH_ID).select(
+        *keys, *[F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in measures], "record_count")
 
 
 def stream_weekly_sales(spark: SparkSession, source: str, out_path: str, checkpoint: str,
