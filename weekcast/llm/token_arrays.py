@@ -33,11 +33,13 @@ from weekcast.llm.storage import locate
 SAMPLE = 256
 CACHED = 400_000
 
-# How a tokenizer cuts words into runs, and the same for words of ASCII signs and Latin-1 letters in UTF-8.
+# How a tokenizer cuts words into runs, and the same for texts of ASCII signs and Latin-1 letters in UTF-8.
 RUN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 LATIN_1 = rb"\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]"
 PLAIN_WORD = re.compile(rb"(?:[!-~]|" + LATIN_1 + rb")+")
-RUN = re.compile(rb"'(?:s|t|re|ve|m|ll|d)|(?:[a-z]|" + LATIN_1 + rb")+|[0-9]|[!-/:-@\[-`{-~]+", re.IGNORECASE)
+PLAIN_TEXT = re.compile(rb"(?:[\t-\r -~]++|" + LATIN_1 + rb")*+")
+RUN = re.compile(rb"(?:[a-z]++|" + LATIN_1 + rb")++|[0-9]|'(?:s|t|re|ve|m|ll|d)|[!-/:-@\[-`{-~]++", re.IGNORECASE)
+LOWER_RUN = re.compile(RUN.pattern)
 
 
 class EliasFano:
@@ -91,8 +93,8 @@ class WordEncoder:
     """Token ids of whole texts from a tokenizer that never joins words across white space.
 
     Where the tokenizer also cuts words into runs of letters, single digits and
-    runs of signs, each distinct run is encoded once and remembered, so that a
-    word with a comma is put together from known ones.  The runs live in two
+    runs of signs, each distinct run is encoded once and remembered, and plain
+    texts are put together from runs.  Other texts are put together from words.  The runs live in two
     generations of bounded size: when the younger one is full it becomes the
     older one, and runs still in use move back.  A-Z are lower-cased first where
     the tokenizer does so itself, unless the text may hold a special token.
@@ -130,11 +132,18 @@ class WordEncoder:
         """Ids of each text as packed little-endian integers; null is empty."""
         if not self.by_word:
             return self._pack([x or "" for x in texts])
-        split = []
-        for text in texts:
-            data = (text or "").encode()
-            split.append((data.lower() if self.lowers and b"<|" not in data else data).split())
-        new = set().union(*split) - self.words.keys()
+        data = [(x or "").encode() for x in texts]
+        plain = [self.by_run and b"<|" not in x and PLAIN_TEXT.fullmatch(x) is not None for x in data]
+        runs = [LOWER_RUN.findall(x.lower()) for x, of_runs in zip(data, plain) if of_runs]
+        self._learn(set().union(*runs), all_plain=True)
+        by_run = [b"".join(map(self.known.__getitem__, x)) for x in runs]
+        del runs
+        by_run, by_word = iter(by_run), iter(self._from_words([x for x, of_runs in zip(data, plain) if not of_runs]))
+        return [next(by_run if of_runs else by_word) for of_runs in plain]
+
+    def _from_words(self, texts: list[bytes]) -> list[bytes]:
+        split = [(x.lower() if self.lowers and b"<|" not in x else x).split() for x in texts]
+        new = set().union(*split).difference(self.words)
         if len(self.words) + len(new) > self.cached:
             self.words, new = {}, set().union(*split)
         runs = {w: [w] if w.isalpha() or not self._plain(w) else RUN.findall(w) for w in new}
@@ -145,15 +154,15 @@ class WordEncoder:
     def _plain(self, word: bytes) -> bool:
         return self.by_run and PLAIN_WORD.fullmatch(word) is not None and b"<|" not in word
 
-    def _learn(self, runs: set[bytes]) -> None:
+    def _learn(self, runs: set[bytes], all_plain: bool = False) -> None:
         """Make all of ``runs`` known."""
-        new = runs - self.known.keys()
+        new = runs.difference(self.known)
         if len(self.known) + len(new) > self.cached:
             self.older, self.known, new = self.known, {}, runs
-        kept = new & self.older.keys()
+        kept = {run for run in new if run in self.older}
         self.known.update((run, self.older[run]) for run in kept)
         new -= kept
-        plain = list(filter(self._plain, new))
+        plain = list(new if all_plain else filter(self._plain, new))
         for start in range(0, len(plain), 500):
             some = plain[start:start + 500]
             ids = np.array(self.tokenizer.encode(b" ".join(some).decode(), add_special_tokens=False).ids, self.dtype)
@@ -161,7 +170,7 @@ class WordEncoder:
             if len(ends) == len(some):
                 packed = ids.tobytes()
                 self.known.update((run, packed[a:b]) for run, a, b in zip(some, [0, *ends], ends))
-        other = list(new - self.known.keys())
+        other = list(new.difference(self.known))
         self.known.update(zip(other, self._pack([run.decode() for run in other])))
 
 
