@@ -53,6 +53,18 @@ def test_price_text_that_is_no_number_fails(spark, ansi):
         spark.conf.set("spark.sql.ansi.enabled", old)
 
 
+def test_each_text_is_parsed_once(spark):
+    df = spark.createDataFrame([("1", "20180301")], "p string, d string")
+    plan = df.select(parse_price("p").alias("price"), parse_day("d").alias("day"))._jdf.queryExecution().analyzed().toString().lower()
+    assert plan.count("rlike") == 1 and plan.count("concat_ws") == 1
+
+
+@pytest.mark.parametrize("text", ["1e5", "0x1p3", "1E5", "NaN", "12d", "1.2.3", "1 2", ""])
+def test_prices_are_plain_decimals_only(spark, text):
+    with pytest.raises(Exception, match="invalid price"):
+        spark.createDataFrame([(text,)], "p string").select(parse_price("p")).collect()
+
+
 def test_category_path_writes_nan_and_never_merges(spark):
     rows = [(64, 5004, 21622, None, None), (None, None, None, None, None), (1, 2, None, 3, None), (1, 2, 3, None, None)]
     df = spark.createDataFrame(rows, ", ".join(f"cat_level{i}_id bigint" for i in range(1, 6)))
