@@ -13,7 +13,7 @@ from weekcast.config import STANDARD
 from weekcast.operators import assortment
 from weekcast.operators.intervals import coverage_of, error_quantiles, with_ranges
 from weekcast.operators.reconcile import reconcile
-from weekcast.operators.smoother_fit import fit_ratio
+from weekcast.operators.smoother_fit import fit_ratio, log_likelihoods
 from weekcast.plans import jobs, planning, sql
 
 
@@ -121,3 +121,10 @@ def test_tuning_scores_each_setting_on_the_unseen_week(spark, scratch_dir):
     units = np.array(units, float)
     for r in rows:
         assert r.skus == len(units) and r.baseline_rmse == pytest.approx(math.sqrt(((units - label) ** 2).mean()))
+
+
+def test_likelihoods_of_series_of_any_length_match_the_joint_density(spark):
+    series, ratios = [[3.0, 1.0], [0.0, 2.0, 5.0, 1.0, 1.0], [4.0, 0.0, 1.0]], [0.01, 1.0, 50.0]
+    frame = spark.createDataFrame([(i, y, ratios) for i, y in enumerate(series)], "i int, y array<double>, r array<double>").coalesce(1)
+    for row in frame.select("y", log_likelihoods("y", "r").alias("likely")).collect():
+        assert row.likely == pytest.approx([likelihood(np.array(row.y), ratio) for ratio in ratios])

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, DoubleType
 
 from weekcast.operators.joins import join_back
 from weekcast.session import materialize
@@ -26,25 +30,34 @@ def sku_series(sku_weeks: DataFrame) -> DataFrame:
             .where(F.array_min("y") < F.array_max("y")))
 
 
-def log_likelihood(y: Column, ratio: Column) -> Column:
-    """Log-likelihood of a series after its first value, for level steps of variance ``ratio`` times the noise's.
+@pandas_udf(ArrayType(DoubleType()))
+def log_likelihoods(y: pd.Series, ratios: pd.Series) -> pd.Series:
+    """Log-likelihood of each series after its first value, for level steps of each of ``ratios`` times the noise's variance.
 
-    The noise variance is the most likely one for this ratio.
+    The noise variance is the most likely one for the ratio.  All series of a batch move on
+    a week together, the longest first, so that those still running are the first rows.
     """
-    start = F.struct(F.get(y, F.lit(0)).alias("level"), F.lit(1.0).alias("spread"), F.lit(0.0).alias("squares"), F.lit(0.0).alias("logs"))
-
-    def step(s: Column, value: Column) -> Column:
+    order = np.argsort([-len(v) for v in y], kind="stable")
+    size = np.array([len(y.iloc[i]) for i in order])
+    units = np.zeros((len(order), size[0]))
+    for row, i in enumerate(order):
+        units[row, :size[row]] = y.iloc[i]
+    ratio = np.stack([ratios.iloc[i] for i in order])
+    level, spread = np.repeat(units[:, :1], ratio.shape[1], axis=1), np.ones(ratio.shape)
+    squares, logs = np.zeros(ratio.shape), np.zeros(ratio.shape)
+    for t in range(1, size[0]):
+        k = np.count_nonzero(size > t)
         # The spread before this week's value is known, and the part of the surprise that moves the level.
-        before = s["spread"] + ratio
-        gain = before / (before + 1)
-        surprise = value - s["level"]
-        return F.struct((s["level"] + gain * surprise).alias("level"), gain.alias("spread"),
-                        (s["squares"] + surprise * surprise / (before + 1)).alias("squares"),
-                        (s["logs"] + F.log(before + 1)).alias("logs"))
-
-    n = F.size(y) - 1
-    end = F.aggregate(F.slice(y, F.lit(2), n), start, step)
-    return F.get(F.transform(F.array(end), lambda e: -(n * (F.log(2 * math.pi * e["squares"] / n) + 1) + e["logs"]) / 2), F.lit(0))
+        before = spread[:k] + ratio[:k]
+        surprise = units[:k, t, None] - level[:k]
+        spread[:k] = before / (before + 1)
+        level[:k] += spread[:k] * surprise
+        squares[:k] += surprise * surprise / (before + 1)
+        logs[:k] += np.log(before + 1)
+    n = size[:, None] - 1
+    likely = np.empty(ratio.shape)
+    likely[order] = -(n * (np.log(2 * np.pi * squares / n) + 1) + logs) / 2
+    return pd.Series(list(likely))
 
 
 def fit_ratio(series: DataFrame, key: str, steps: int = 32, rounds: int = 3) -> DataFrame:
@@ -61,12 +74,14 @@ def fit_ratio(series: DataFrame, key: str, steps: int = 32, rounds: int = 3) ->
         wide = (F.col("high") - F.col("low")) / steps
         grid = F.transform(F.sequence(F.lit(0), F.lit(steps)), lambda i: F.col("low") + i * wide)
         each = join_back(series, ranges.select("group", "low", "high", "members"), ["group"], count="members").select(
-            "group", "y", F.explode(grid).alias("at"))
-        sums = each.groupBy("group", "at").agg(F.sum(log_likelihood(F.col("y"), F.exp("at"))).alias("likely"))
+            "group", "y", grid.alias("at"))
+        each = each.select("group", "at", log_likelihoods("y", F.transform("at", F.exp)).alias("likely"))
+        sums = each.select("group", F.inline(F.arrays_zip("at", "likely"))).groupBy("group", "at").agg(F.sum("likely").alias("likely"))
         best = sums.groupBy("group").agg(F.max_by("at", "likely").alias("best"), F.max("likely").alias("likely"))
         ranges = materialize(ranges.select("group", "of", "members", wide.alias("wide")).join(best, "group").select(
             "group", "of", "members", "best", "likely", F.greatest(F.lit(math.log(LOWEST)), F.col("best") - F.col("wide")).alias("low"),
             F.least(F.lit(math.log(HIGHEST)), F.col("best") + F.col("wide")).alias("high")))
-    one = series.groupBy("group").agg(F.sum(log_likelihood(F.col("y"), F.lit(1.0))).alias("at_one"))
+    at_one = log_likelihoods("y", F.array(F.lit(1.0)))
+    one = series.select("group", F.get(at_one, F.lit(0)).alias("likely")).groupBy("group").agg(F.sum("likely").alias("at_one"))
     return ranges.join(one, "group").select(f"of.{key}", "members", F.when(F.col("likely") > F.col("at_one"), F.exp("best")).otherwise(
         F.lit(1.0)).alias("ratio"), F.greatest(F.col("likely") - F.col("at_one"), F.lit(0.0)).alias("gain"))
