@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from weekcast.operators.intervals import coverage_of, error_quantiles, with_rang
 from weekcast.operators.reconcile import reconcile
 from weekcast.operators.smoother_fit import fit_ratio, log_likelihoods
 from weekcast.plans import jobs, planning, sql
+from weekcast.plans.features import frame_table, inputs_from_tables
 
 
 def likelihood(y: np.ndarray, ratio: float) -> float:
@@ -128,3 +130,10 @@ def test_likelihoods_of_series_of_any_length_match_the_joint_density(spark):
     frame = spark.createDataFrame([(i, y, ratios) for i, y in enumerate(series)], "i int, y array<double>, r array<double>").coalesce(1)
     for row in frame.select("y", log_likelihoods("y", "r").alias("likely")).collect():
         assert row.likely == pytest.approx([likelihood(np.array(row.y), ratio) for ratio in ratios])
+
+
+def test_rule_forecast_takes_computed_frames_without_reading_sales(spark):
+    inp = inputs_from_tables(spark, tables("sf0.001"), STANDARD)
+    frames = frame_table(inp, STANDARD, with_traffic=False, with_launch=False)
+    got = jobs.rule_forecast(replace(inp, sales=None), STANDARD, frames)
+    assert_same_rows(got.collect(), jobs.rule_forecast(inp, STANDARD).collect())

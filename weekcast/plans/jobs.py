@@ -136,9 +136,13 @@ def forecast_job(spark: SparkSession, data_dir: str, out_dir: str, preset: Prese
     return fit_and_forecast(spark, staged_inputs(spark, data_dir, paths, file_format), out_dir, preset, n_trees)
 
 
-def rule_forecast(inp: Inputs, preset: Preset) -> DataFrame:
-    """Five weeks per spine SKU from the scoring frame's recency score instead of a model."""
-    frames = frame_table(inp, preset, with_traffic=False, with_launch=False, shared=False)
+def rule_forecast(inp: Inputs, preset: Preset, frames: DataFrame | None = None) -> DataFrame:
+    """Five weeks per spine SKU from the scoring frame's recency score instead of a model.
+
+    ``frames`` are frames that a job has already computed from ``inp``, so that sales are not read again for them.
+    """
+    if frames is None:
+        frames = frame_table(inp, preset, with_traffic=False, with_launch=False, shared=False)
     score = frames.where(F.col("frame") == "score").select("sku_id", F.col("recency_score").alias("prediction"))
     catalog = cat.sku_catalog(inp.relation, inp.info)
     return spread_horizon(score, season_adjust(inp.spine, catalog, preset), preset)
@@ -174,7 +178,7 @@ def past_forecasts(spark: SparkSession, data_dir: str, out_dir: str, preset: Pre
     past = preset.shifted(weeks_back)
     inp, all_sales = past_inputs(spark, data_dir, past)
     run = fit_and_forecast(spark, inp, out_dir, past, n_trees)
-    rule = rule_forecast(inp, past)
+    rule = rule_forecast(inp, past, run.matrix)
     naive_mean = (run.matrix.where(F.col("frame") == "score")
                   .select("sku_id", *[F.col("mean_sale").alias(f"week{i}") for i in range(1, 6)]))
     horizon = [(h, -(6 + h)) for h in range(1, 6)]
