@@ -242,11 +242,10 @@ def reconciled_forecast(spark: SparkSession, data_dir: str, out_dir: str, preset
     """The forecasts of one fitted model, made to agree with category and market forecasts from the recency score."""
     paths, _ = prepare_facts(spark, data_dir, f"{out_dir}/staged", preset)
     inp = staged_inputs(spark, data_dir, paths)
-    forecast = fit_and_forecast(spark, inp, out_dir, preset, n_trees).forecast
-    frames = frame_table(inp, preset, with_traffic=False, with_launch=False, shared=False)
-    score = frames.where(F.col("frame") == "score").select("sku_id", "recency_score")
+    run = fit_and_forecast(spark, inp, out_dir, preset, n_trees)
+    score = run.matrix.where(F.col("frame") == "score").select("sku_id", "recency_score")
     factor = F.get(F.array(*map(F.lit, preset.horizon_factors)), F.col("week") - 1)
-    skus = _by_week(forecast.join(score, "sku_id", "left"), "recency_score").withColumn("demand", F.col("recency_score") * factor)
+    skus = _by_week(run.forecast.join(score, "sku_id", "left"), "recency_score").withColumn("demand", F.col("recency_score") * factor)
     return reconcile(skus, cat.sku_catalog(inp.relation, inp.info))
 
 
