@@ -132,6 +132,12 @@ def test_likelihoods_of_series_of_any_length_match_the_joint_density(spark):
         assert row.likely == pytest.approx([likelihood(np.array(row.y), ratio) for ratio in ratios])
 
 
+def test_units_count_for_skus_sold_by_week_zero_only(spark):
+    sales = spark.createDataFrame([("a", 3, 5), ("a", -7, 2), ("a", -7, 4), ("b", 0, 1), ("b", -6, 9), ("late", -7, 8)],
+                                  "sku_id string, own_week int, goods_num long")
+    assert {tuple(r) for r in jobs.units_of_known(sales, -7).collect()} == {("a", 6), ("b", 0)}
+
+
 def test_rule_forecast_takes_computed_frames_without_reading_sales(spark):
     inp = inputs_from_tables(spark, tables("sf0.001"), STANDARD)
     frames = frame_table(inp, STANDARD, with_traffic=False, with_launch=False)

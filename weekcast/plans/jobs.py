@@ -249,6 +249,13 @@ def reconciled_forecast(spark: SparkSession, data_dir: str, out_dir: str, preset
     return reconcile(skus, cat.sku_catalog(inp.relation, inp.info))
 
 
+def units_of_known(sales: DataFrame, week: int) -> DataFrame:
+    """``sku_id, units``: what each SKU sold in ``week``, for SKUs with a sale in week 0 or before.  One pass over sales."""
+    units = F.sum(F.when(F.col("own_week") == week, F.col("goods_num")))
+    return (sales.groupBy("sku_id").agg(F.max("own_week").alias("first_week"), F.coalesce(units, F.lit(0)).alias("units"))
+            .where("first_week >= 0").select("sku_id", "units"))
+
+
 def tune_regressor(spark: SparkSession, data_dir: str, out_dir: str, preset: Preset, weeks_back: int = 7,
                    depths: Sequence[int] = (3, 6), rates: Sequence[float] = (0.1, 0.3), n_trees: int | None = None) -> DataFrame:
     """Error of each tree depth and learning rate on a week that no model has seen; the best one is ``chosen``.
@@ -262,9 +269,7 @@ def tune_regressor(spark: SparkSession, data_dir: str, out_dir: str, preset: Pre
     inp, all_sales = past_inputs(spark, data_dir, past)
     mdl.model_matrix(feature_table(inp, past), past.n_lags).write.mode("overwrite").parquet(f"{out_dir}/features")
     matrix = spark.read.parquet(f"{out_dir}/features").persist(StorageLevel.MEMORY_AND_DISK)
-    sold = all_sales.where(F.col("own_week") == -weeks_back).groupBy("sku_id").agg(F.sum("goods_num").alias("units"))
-    truth = materialize(inp.spine.select("sku_id").join(inp.sales.select("sku_id"), "sku_id", "left_semi")
-                        .join(sold, "sku_id", "left").select("sku_id", F.coalesce("units", F.lit(0)).alias("units")))
+    truth = materialize(inp.spine.select("sku_id").join(units_of_known(all_sales, -weeks_back), "sku_id"))
 
     def rmse(predicted: DataFrame) -> tuple[int, float]:
         error = F.col("prediction") - F.col("units")
