@@ -116,3 +116,11 @@ def test_shuffled_rows_make_few_files_a_week(spark, scratch_dir):
                 files[folder] = sum(f.endswith(".parquet") for f in found)
         assert len(files) == 13 and max(files.values()) <= most
         assert_same_rows(spark.read.parquet(f"{scratch_dir}/{name}").select("v", "own_week").collect(), rows.collect())
+
+
+def test_staging_computes_its_rows_once(spark, scratch_dir):
+    computed = spark.sparkContext.accumulator(0)
+    week = F.udf(lambda i: computed.add(1) or i % 5, "long").asNondeterministic()
+    write_staged(spark.range(500).select("id", week("id").alias("own_week")), f"{scratch_dir}/s", "own_week")
+    assert computed.value == 500
+    assert spark.read.parquet(f"{scratch_dir}/s").where("id % 5 = own_week").count() == 500
