@@ -143,3 +143,12 @@ def test_rule_forecast_takes_computed_frames_without_reading_sales(spark):
     frames = frame_table(inp, STANDARD, with_traffic=False, with_launch=False)
     got = jobs.rule_forecast(replace(inp, sales=None), STANDARD, frames)
     assert_same_rows(got.collect(), jobs.rule_forecast(inp, STANDARD).collect())
+
+
+def test_past_of_staged_tables_is_the_past_of_the_raw_ones(spark):
+    d = tables("sf0.001")
+    staged, all_staged = jobs.staged_past(inputs_from_tables(spark, d, STANDARD), 11)
+    raw, all_raw = jobs.past_inputs(spark, d, STANDARD.shifted(11))
+    for got, want in ((staged.sales, raw.sales), (staged.daily, raw.daily), (all_staged, all_raw)):
+        assert got.count() > 0 and got.schema == want.schema
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0

@@ -164,8 +164,14 @@ def past_inputs(spark: SparkSession, data_dir: str, past: Preset) -> tuple[Input
                   read_table(spark, data_dir, "goodsinfo"), spine), all_sales
 
 
+def staged_past(inp: Inputs, weeks_back: int) -> tuple[Inputs, DataFrame]:
+    """:func:`past_inputs` taken from tables that are already staged: weeks are only counted from an earlier anchor."""
+    sales, daily = (facts.withColumn("own_week", F.col("own_week") - weeks_back) for facts in (inp.sales, inp.daily))
+    return replace(inp, sales=sales.where(F.col("own_week") >= 0), daily=daily.where(F.col("own_week") >= 0)), sales
+
+
 def past_forecasts(spark: SparkSession, data_dir: str, out_dir: str, preset: Preset, weeks_back: int = 11,
-                   n_trees: int | None = None) -> DataFrame:
+                   n_trees: int | None = None, staged: Inputs | None = None) -> DataFrame:
     """Refit with the anchor moved back: ``method, sku_id, horizon_week, f, a``, forecast beside what was sold.
 
     Features see only history up to the moved anchor.  The scoring frame
@@ -173,10 +179,11 @@ def past_forecasts(spark: SparkSession, data_dir: str, out_dir: str, preset: Pre
     relative to the moved anchor; ``weeks_back = 11`` makes week 5 end at the
     real anchor.  Methods: the regressor's forecast, the rule forecast, and
     the trailing eight-week mean as a naive yardstick, each over every spine
-    SKU (no sale in a week counts as 0 units).
+    SKU (no sale in a week counts as 0 units).  ``staged`` are tables that a job has
+    already staged for ``preset``, so that the raw ones are not read again.
     """
     past = preset.shifted(weeks_back)
-    inp, all_sales = past_inputs(spark, data_dir, past)
+    inp, all_sales = staged_past(staged, weeks_back) if staged else past_inputs(spark, data_dir, past)
     run = fit_and_forecast(spark, inp, out_dir, past, n_trees)
     rule = rule_forecast(inp, past, run.matrix)
     naive_mean = (run.matrix.where(F.col("frame") == "score")
@@ -227,12 +234,15 @@ def forecast_intervals(spark: SparkSession, data_dir: str, out_dir: str, preset:
     Ranges come from the errors of :func:`past_forecasts`.  The coverage report is
     one row per week: SKUs of the fifth that was left out, and how many of them
     sold within ranges made from the rest.  It is also written to ``coverage``.
+    Past and present forecasts read the same staged tables.
     """
-    past = materialize(past_forecasts(spark, data_dir, f"{out_dir}/past", preset, n_trees=n_trees)
+    paths, _ = prepare_facts(spark, data_dir, f"{out_dir}/now/staged", preset)
+    inp = staged_inputs(spark, data_dir, paths)
+    past = materialize(past_forecasts(spark, data_dir, f"{out_dir}/past", preset, n_trees=n_trees, staged=inp)
                        .where(F.col("method") == "regressor")
                        .select("sku_id", F.col("horizon_week").alias("week"), F.col("f").alias("forecast"), F.col("a").alias("sold")))
     coverage_of(past).write.mode("overwrite").parquet(f"{out_dir}/coverage")
-    weeks = _by_week(forecast_job(spark, data_dir, f"{out_dir}/now", preset, n_trees).forecast)
+    weeks = _by_week(fit_and_forecast(spark, inp, f"{out_dir}/now", preset, n_trees).forecast)
     ranges = with_ranges(weeks, error_quantiles(past)).select("sku_id", "week", "forecast", "lower", "upper")
     return IntervalRun(ranges, spark.read.parquet(f"{out_dir}/coverage"))
 
