@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -191,6 +192,20 @@ def test_pieces_counted_by_word_match_the_library(monkeypatch):
         assert sum((counter.count(texts[i:i + 50]) for i in range(0, len(texts), 50)), []) == [len(x) for x in counter.model.encode(texts)]
 
 
+def test_counting_pieces_makes_no_object_per_word():
+    counter, words = token_counts.PieceCounter(tokenizer("piece_bpe_32k.model")), 300_000
+    text = " ".join(WORDS * (words // len(WORDS)))
+    counter.count(["imports and caches"])
+    tracemalloc.start()
+    try:
+        found = counter.count([text])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [len(counter.model.encode(text))]
+    assert peak < 35 * words  # a string and its place in a list take more
+
+
 def test_token_files_round_trip(spark, docs, empty, scratch_dir):
     from tokenizers import Tokenizer
 
