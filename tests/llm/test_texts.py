@@ -238,6 +238,19 @@ def test_ids_put_together_from_runs_match_the_library(cached):
     assert found == [np.array(x.ids, encoder.dtype).tobytes() for x in library]
 
 
+def test_putting_ids_together_makes_no_object_per_word():
+    encoder, words = token_arrays.WordEncoder(tokenizer("word_bpe_49k.json")), 300_000
+    encoder.encode(["imports"])
+    tracemalloc.start()
+    try:
+        found = encoder.encode(["at " * words])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [encoder.encode(["at"])[0] * words]
+    assert peak < 80 * words  # a string per word and lists of them take more
+
+
 def test_elias_fano_selects_every_value():
     rng = np.random.default_rng(4)
     for values in ([], [0], [5, 5, 5], np.sort(rng.integers(0, 10**9, 3000)), np.arange(1000)):
